@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlayer.operators import approx as A
 from starlayer.operators import explore as E
 from starlayer.operators import quality as Q
 from starlayer.operators import reports as R
@@ -312,3 +313,12 @@ def quality_report(spark: SparkSession, feeds_dir: str, as_of: date | None = Non
 
 def column_profile(spark: SparkSession, feeds_dir: str, as_of: date | None = None) -> DataFrame:
     return Q.column_profile(_build(spark, feeds_dir, as_of).gold.dim_customers)
+
+
+# -- estimates --------------------------------------------------------------------
+def approx_order_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return A.approx_order_count(_build(spark, feeds_dir).gold.fact_sales)
+
+
+def approx_monthly_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return A.approx_monthly_customers(_build(spark, feeds_dir).gold.fact_sales)

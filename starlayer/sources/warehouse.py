@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LAYERS = ("bronze", "silver", "gold")
+LAYERS = ("bronze", "silver", "gold", "quarantine")
+# Layers that hold the warehouse proper; quarantined rows sit beside them.
+WAREHOUSE_LAYERS = ("bronze", "silver", "gold")
 
 _ENTRY_DDL = (
     "commit_id string, layer string, table_name string, table_type string, "
@@ -35,10 +37,18 @@ class TableEntry:
     row_count: int
 
 
+_STAMP_FORMAT = "%Y%m%dT%H%M%S"
+
+
 def new_run_id() -> str:
-    """Time-ordered, unique run id."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+    """Time-ordered, unique run id; it starts with the run's start time (local wall clock)."""
+    stamp = datetime.now().strftime(_STAMP_FORMAT)
+    return f"{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def run_started(run_id: str) -> datetime:
+    """Start time encoded in a run id: the load timestamp of every row the run writes."""
+    return datetime.strptime(run_id.split("-", 1)[0], _STAMP_FORMAT)
 
 
 def _read_or_none(reader) -> DataFrame | None:
@@ -110,13 +120,17 @@ class Warehouse:
             return {}
         return {(e.layer, e.table_name): e for e in _entries(df.collect())}
 
+    def commit_entries(self, run_id: str, entries: list[TableEntry]) -> list[TableEntry]:
+        """Publish exactly ``entries`` as the new snapshot."""
+        snapshot = sorted(entries, key=lambda e: (_layer_rank(e.layer), e.layer, e.table_name))
+        self._record(self._commit_path(run_id), run_id, snapshot)
+        return snapshot
+
     def commit(self, run_id: str, entries: list[TableEntry]) -> list[TableEntry]:
         """Publish ``entries``; layers they do not mention keep their current tables."""
         replaced = {e.layer for e in entries}
         keep = [e for e in self.snapshot() if e.layer not in replaced]
-        snapshot = sorted(keep + list(entries), key=lambda e: (LAYERS.index(e.layer), e.table_name))
-        self._record(self._commit_path(run_id), run_id, snapshot)
-        return snapshot
+        return self.commit_entries(run_id, keep + list(entries))
 
     # -- reading -----------------------------------------------------------
     def snapshot(self) -> list[TableEntry]:
@@ -138,13 +152,25 @@ class Warehouse:
         raise KeyError(f"{layer}.{name} has not been published in {self.root}")
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.entry(layer, name).path)
+        return read_entry(self.spark, self.entry(layer, name))
+
+    def layer(self, layer: str) -> dict[str, DataFrame]:
+        return {e.table_name: read_entry(self.spark, e) for e in self.snapshot() if e.layer == layer}
 
     def publish_views(self, layer: str = "gold") -> None:
         """Register the current tables of ``layer`` as temporary views under their names."""
         for e in self.snapshot():
             if e.layer == layer:
-                self.spark.read.parquet(e.path).createOrReplaceTempView(e.table_name)
+                read_entry(self.spark, e).createOrReplaceTempView(e.table_name)
+
+
+def _layer_rank(layer: str) -> int:
+    return LAYERS.index(layer) if layer in LAYERS else len(LAYERS)
+
+
+def read_entry(spark: SparkSession, entry: TableEntry) -> DataFrame:
+    """A table may span several run folders (appended parts), listed comma-separated."""
+    return spark.read.parquet(*entry.path.split(","))
 
 
 def _entries(rows) -> list[TableEntry]:
