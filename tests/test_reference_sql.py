@@ -1,0 +1,54 @@
+"""Every named query against the reference SQL run by DuckDB over the same feeds."""
+
+import inspect
+import re
+from datetime import date
+
+import duckdb
+import pytest
+
+from starlayer.plans import queries as Q
+from starlayer.plans import reference_sql as R
+from starlayer.sources.feeds import FEED_NAMES
+
+AS_OF = date(2026, 1, 1)
+NAMES = sorted(k[: -len("_SQL")].lower() for k in dir(R) if k.endswith("_SQL") and k != "AS_OF_SQL")
+
+
+def _key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+
+
+def _norm(row):
+    return tuple(round(v, 6) if isinstance(v, float) else v for v in row)
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def feeds(request, data_dir):
+    folder = data_dir / request.param
+    if not folder.exists():
+        folder = data_dir.parent / request.param
+    con = duckdb.connect()
+    for t in FEED_NAMES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return str(folder), con
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference(spark, feeds, name):
+    folder, con = feeds
+    fn = getattr(Q, name)
+    kwargs = {"as_of": AS_OF} if "as_of" in inspect.signature(fn).parameters else {}
+    df = fn(spark, folder, **kwargs)
+    got = [_norm(r) for r in df.collect()]
+    rel = con.execute(getattr(R, name.upper() + "_SQL"))
+    expected = [_norm(r) for r in rel.fetchall()]
+    assert df.columns == [d[0] for d in rel.description]
+    assert sorted(got, key=_key) == sorted(expected, key=_key)
+    if _ends_sorted(getattr(R, name.upper() + "_SQL")):
+        assert got == expected
+
+
+def _ends_sorted(sql: str) -> bool:
+    """True when the statement's own result is sorted (a final ORDER BY outside any parentheses)."""
+    return re.search(r"ORDER BY [^()]*(LIMIT \d+)?\s*$", sql) is not None
