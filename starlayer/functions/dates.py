@@ -37,7 +37,15 @@ def parse_yyyymmdd(raw: Column, strict: bool = True) -> Column:
     NULL when the integer is NULL, 0, or its decimal text (sign included) is
     not eight characters long.  An eight-character value that is not a real
     calendar date raises an error when ``strict``; otherwise it becomes NULL.
+    The strict form splits the integer arithmetically and builds the date
+    with ``make_date``, which avoids formatting and parsing text per row.
     """
-    text = raw.cast("string")
-    parse = F.to_date if strict else F.try_to_date
-    return F.when((raw != 0) & (F.length(text) == 8), parse(text, "yyyyMMdd"))
+    eight_chars = raw.between(10_000_000, 99_999_999) | raw.between(-9_999_999, -1_000_000)
+    if strict:
+        year = F.call_function("div", raw, F.lit(10_000)).cast("int")
+        month = (F.call_function("div", raw, F.lit(100)) % 100).cast("int")
+        day = (raw % 100).cast("int")
+        value = F.make_date(year, month, day)
+    else:
+        value = F.try_to_date(raw.cast("string"), "yyyyMMdd")
+    return F.when(eight_chars, value)

@@ -8,13 +8,17 @@ per-partition counts are one row per partition, so the offsets table has a
 known bound and is broadcast.
 
 Both the counts and the numbering must see exactly the same partitions, so
-the numbered rows are checkpointed to the session's checkpoint folder before
-the counts are taken: a retried task or a lost executor cannot reshuffle
-rows between the two.
+the numbered rows are written once as a Parquet table in the session's
+checkpoint folder before the counts are taken: a retried task or a lost
+executor cannot reshuffle rows between the two.  Reading the table back
+also gives the optimizer its real size, so a small dimension is broadcast
+into the joins that follow and a large one is not.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -53,14 +57,15 @@ def surrogate_key(
     order, so ``order`` should end with enough columns to make it total.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/starlayer-keys-{uuid.uuid4().hex}"
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (
+    (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_sk_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(folder)
     )
+    numbered = spark.read.parquet(folder)
     part = F.shiftright(F.col("_sk_pos"), _RECORD_BITS)
     counts = numbered.groupBy(part.alias("_sk_part")).agg(F.count(F.lit(1)).alias("_sk_rows"))
     before = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
