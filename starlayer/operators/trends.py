@@ -136,3 +136,60 @@ def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
     return with_total.select(
         "category", "total_sales", "overall_sales", percent_text(share).alias("percentage_of_total")
     ).orderBy(F.col("total_sales").desc_nulls_last(), F.col("category").asc_nulls_first())
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Customers grouped by the year of their first dated order, followed through later years.
+
+    One row per (cohort_year, order_year) with the customers active that year
+    and their revenue.  Lines without a customer or an order date are left
+    out.  The fact is first reduced to one row per customer and year, so the
+    window that finds each customer's first year holds only a few rows per
+    customer.
+    """
+    per_year = (
+        dated_lines(fact)
+        .where(F.col("customer_key").isNotNull())
+        .groupBy("customer_key", F.year("order_date").alias("order_year"))
+        .agg(F.sum("sales_amount").alias("_sales"))
+    )
+    cohort = F.min("order_year").over(Window.partitionBy("customer_key"))
+    return (
+        per_year.withColumn("cohort_year", cohort)
+        .groupBy("cohort_year", "order_year")
+        .agg(
+            F.count("customer_key").alias("active_customers"),
+            F.sum("_sales").cast("bigint").alias("total_sales"),
+        )
+        .select(
+            F.col("cohort_year").cast("int"),
+            F.col("order_year").cast("int"),
+            (F.col("order_year") - F.col("cohort_year")).cast("int").alias("years_since_first"),
+            "active_customers",
+            "total_sales",
+        )
+        .orderBy("cohort_year", "order_year")
+    )
+
+
+def shipping_lead_times(fact: DataFrame) -> DataFrame:
+    """Per order month: shipped lines, mean days to ship and to due date, and lines shipped late.
+
+    Only dated lines with a shipping date count.  Means are whole days,
+    truncated.  ``late_lines`` shipped after their due date;
+    ``shipped_before_order`` carry a shipping date before the order date.
+    """
+    shipped = dated_lines(fact).where(F.col("shipping_date").isNotNull())
+    to_ship = F.datediff("shipping_date", "order_date")
+    to_due = F.datediff("due_date", "order_date")
+    return (
+        shipped.groupBy(month_start(F.col("order_date")).alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("shipped_lines"),
+            int_avg(to_ship).alias("avg_days_to_ship"),
+            int_avg(to_due).alias("avg_days_to_due"),
+            F.count_if(F.col("shipping_date") > F.col("due_date")).alias("late_lines"),
+            F.count_if(F.col("shipping_date") < F.col("order_date")).alias("shipped_before_order"),
+        )
+        .orderBy("order_month")
+    )

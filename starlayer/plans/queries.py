@@ -322,3 +322,12 @@ def approx_order_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def approx_monthly_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return A.approx_monthly_customers(_build(spark, feeds_dir).gold.fact_sales)
+
+
+# -- added analyses ---------------------------------------------------------------
+def customer_cohorts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return T.customer_cohorts(_build(spark, feeds_dir).gold.fact_sales)
+
+
+def shipping_lead_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return T.shipping_lead_times(_build(spark, feeds_dir).gold.fact_sales)
