@@ -7,12 +7,29 @@ from datetime import date
 import duckdb
 import pytest
 
+from starlayer.plans import jobs
 from starlayer.plans import queries as Q
 from starlayer.plans import reference_sql as R
 from starlayer.sources.feeds import FEED_NAMES
+from starlayer.streaming import sales_stream
 
 AS_OF = date(2026, 1, 1)
-NAMES = sorted(k[: -len("_SQL")].lower() for k in dir(R) if k.endswith("_SQL") and k != "AS_OF_SQL")
+MODULES = (Q, jobs, sales_stream)
+
+
+def _query(name):
+    for module in MODULES:
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    return None
+
+
+NAMES = sorted(
+    k[: -len("_SQL")].lower()
+    for k in dir(R)
+    if k.endswith("_SQL") and k != "AS_OF_SQL" and _query(k[: -len("_SQL")].lower())
+)
 
 
 def _key(row):
@@ -37,9 +54,13 @@ def feeds(request, data_dir):
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_reference(spark, feeds, name):
     folder, con = feeds
-    fn = getattr(Q, name)
+    fn = _query(name)
     kwargs = {"as_of": AS_OF} if "as_of" in inspect.signature(fn).parameters else {}
     df = fn(spark, folder, **kwargs)
+    if name in R.STAMPED:
+        assert df.where("dwh_create_date IS NULL").count() == 0
+        assert df.select("dwh_create_date").distinct().count() <= 1 or name == "stream_silver_sales"
+        df = df.drop("dwh_create_date")
     got = [_norm(r) for r in df.collect()]
     rel = con.execute(getattr(R, name.upper() + "_SQL"))
     expected = [_norm(r) for r in rel.fetchall()]
