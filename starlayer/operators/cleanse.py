@@ -51,6 +51,16 @@ def split_product_key(raw_key: Column) -> tuple[Column, Column]:
     return cat_id, number
 
 
+def default_cost(cost: Column) -> Column:
+    """A missing cost becomes 0; negative costs stay for the quality checks to report."""
+    return F.coalesce(cost, F.lit(0))
+
+
+def truncate_to_date(ts: Column) -> Column:
+    """The date part of a timestamp."""
+    return F.to_date(ts)
+
+
 def validity_end(key: str, start: str, version_id: str) -> Column:
     """Day before the next version's start; NULL for the last version or a NULL next start.
 
@@ -60,7 +70,7 @@ def validity_end(key: str, start: str, version_id: str) -> Column:
     w = Window.partitionBy(key).orderBy(
         F.col(start).asc_nulls_first(), F.col(version_id).asc_nulls_first()
     )
-    return F.date_sub(F.to_date(F.lead(F.col(start)).over(w)), 1)
+    return F.date_sub(truncate_to_date(F.lead(F.col(start)).over(w)), 1)
 
 
 def repair_sales(sales: Column, quantity: Column, price: Column) -> Column:
@@ -112,6 +122,7 @@ __all__ = [
     "MARITAL_STATUS_CODES",
     "PRODUCT_LINE_CODES",
     "decode",
+    "default_cost",
     "drop_null_keys",
     "int_dates",
     "keep_latest",
@@ -123,5 +134,6 @@ __all__ = [
     "split_product_key",
     "strip_prefix",
     "trim_spaces",
+    "truncate_to_date",
     "validity_end",
 ]

@@ -57,8 +57,7 @@ def dim_customers(
     d = demographics.select(F.col("cid").alias("d_cid"), F.col("bdate").alias("d_bdate"), F.col("gen").alias("d_gen"))
     loc = locations.select(F.col("cid").alias("l_cid"), F.col("cntry").alias("l_cntry"))
     merged = (
-        c.join(d, F.col("c.cst_key") == F.col("d_cid"), "left")
-        .join(loc, F.col("c.cst_key") == F.col("l_cid"), "left")
+        left_lookup(left_lookup(c, d, "c.cst_key", "d_cid"), loc, "c.cst_key", "l_cid")
         .select(
             F.col("c.cst_id").alias("customer_id"),
             F.col("c.cst_key").alias("customer_number"),
@@ -98,7 +97,7 @@ def dim_products(products: DataFrame, categories: DataFrame, partitions: int | N
         F.col("subcat").alias("g_subcat"),
         F.col("maintenance").alias("g_maintenance"),
     )
-    merged = p.join(g, F.col("p.cat_id") == F.col("g_id"), "left").select(
+    merged = left_lookup(p, g, "p.cat_id", "g_id").select(
         F.col("p.prd_id").alias("product_id"),
         F.col("p.prd_key").alias("product_number"),
         F.col("p.prd_nm").alias("product_name"),
@@ -127,8 +126,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     pk = products.select(F.col("product_number").alias("_pn"), "product_key")
     ck = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     return (
-        sales.join(pk, F.col("sls_prd_key") == F.col("_pn"), "left")
-        .join(ck, F.col("sls_cust_id") == F.col("_cid"), "left")
+        left_lookup(left_lookup(sales, pk, "sls_prd_key", "_pn"), ck, "sls_cust_id", "_cid")
         .select(
             F.col("sls_ord_num").alias("order_number"),
             "product_key",

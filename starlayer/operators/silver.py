@@ -53,9 +53,9 @@ def silver_products(crm_prd_info: DataFrame, load_ts: datetime) -> DataFrame:
         cat_id.alias("cat_id"),
         number.alias("prd_key"),
         "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int").alias("prd_cost"),
+        C.default_cost(F.col("prd_cost")).cast("int").alias("prd_cost"),
         decode(F.col("prd_line"), C.PRODUCT_LINE_CODES).alias("prd_line"),
-        F.to_date(F.col("prd_start_dt")).alias("prd_start_dt"),
+        C.truncate_to_date(F.col("prd_start_dt")).alias("prd_start_dt"),
         C.validity_end("prd_key", "prd_start_dt", "prd_id").alias("prd_end_dt"),
         _stamp(load_ts),
     )
