@@ -107,13 +107,23 @@ def silver_categories(erp_px_cat_g1v2: DataFrame, load_ts: datetime) -> DataFram
     return erp_px_cat_g1v2.select("id", "cat", "subcat", "maintenance", _stamp(load_ts))
 
 
+def silver_table(name: str, bronze: DataFrame, as_of: date, load_ts: datetime) -> DataFrame:
+    """The silver table built from the bronze rows of feed ``name``."""
+    if name == "crm_cust_info":
+        return silver_customers(bronze, load_ts)
+    if name == "crm_prd_info":
+        return silver_products(bronze, load_ts)
+    if name == "crm_sales_details":
+        return silver_sales(bronze, load_ts)
+    if name == "erp_cust_az12":
+        return silver_demographics(bronze, as_of, load_ts)
+    if name == "erp_loc_a101":
+        return silver_locations(bronze, load_ts)
+    if name == "erp_px_cat_g1v2":
+        return silver_categories(bronze, load_ts)
+    raise KeyError(name)
+
+
 def silver_layer(bronze: dict[str, DataFrame], as_of: date, load_ts: datetime) -> dict[str, DataFrame]:
-    """All six silver tables, keyed by the feed each is built from.  None reads another."""
-    return {
-        "crm_cust_info": silver_customers(bronze["crm_cust_info"], load_ts),
-        "crm_prd_info": silver_products(bronze["crm_prd_info"], load_ts),
-        "crm_sales_details": silver_sales(bronze["crm_sales_details"], load_ts),
-        "erp_cust_az12": silver_demographics(bronze["erp_cust_az12"], as_of, load_ts),
-        "erp_loc_a101": silver_locations(bronze["erp_loc_a101"], load_ts),
-        "erp_px_cat_g1v2": silver_categories(bronze["erp_px_cat_g1v2"], load_ts),
-    }
+    """The silver tables of the given bronze feeds, keyed by feed name.  None reads another."""
+    return {name: silver_table(name, df, as_of, load_ts) for name, df in bronze.items()}

@@ -233,6 +233,38 @@ def append_sales(wh: Warehouse, new_lines: DataFrame, as_of: date | None = None)
     return wh.spark.createDataFrame(rows, "relation_name string, row_count bigint")
 
 
+DIMENSION_FEEDS = ("crm_cust_info", "crm_prd_info", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2")
+
+
+def refresh_dimensions(wh: Warehouse, feeds_dir: str, as_of: date | None = None) -> DataFrame:
+    """Take in changed customer and product feeds without touching the sales lines.
+
+    The five customer and product feeds of ``feeds_dir`` replace their
+    bronze and silver tables; both dimensions are rebuilt (their ordered,
+    gapless keys renumber) and the fact is re-keyed from the stored silver
+    sales, which are neither re-read from the raw feed nor cleaned again.
+    The report follows the new fact.  All of it is published by one commit.
+    """
+    as_of = resolve_as_of(as_of)
+    run = _Run(wh, None)
+    current = {(e.layer, e.table_name): e for e in wh.snapshot()}
+    if ("silver", "crm_sales_details") not in current:
+        raise ValueError(f"the warehouse at {wh.root} has no published silver sales")
+    feeds = {name: read_feed(wh.spark, feeds_dir, name) for name in DIMENSION_FEEDS}
+    for name in DIMENSION_FEEDS:
+        run.write("bronze", name, lambda raw=feeds[name]: accepted_rows(raw))
+    silver_new = silver_layer(run.tables("bronze"), as_of, run.load_ts)
+    for name in DIMENSION_FEEDS:
+        run.write("silver", name, lambda name=name: silver_new[name])
+    silver = run.tables("silver")
+    silver["crm_sales_details"] = read_entry(wh.spark, current[("silver", "crm_sales_details")])
+    counts = _gold_step(run, silver, as_of)
+    keep = [e for k, e in current.items() if k not in {(e2.layer, e2.table_name) for e2 in run.entries}]
+    wh.commit_entries(run.run_id, keep + run.entries)
+    wh.publish_views("gold")
+    return wh.spark.createDataFrame(counts, "relation_name string, row_count bigint")
+
+
 def upsert_customer_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Merge one batch of raw customer revisions into the stored customer table.
 
@@ -315,16 +347,21 @@ def incremental_gold_refresh(
     feeds_dir: str,
     as_of: date | None = None,
     warehouse_root: str | None = None,
+    dimensions_changed: bool = False,
 ) -> DataFrame:
-    """Append the sales lines of ``feeds_dir`` to a published warehouse.
+    """Bring a published warehouse up to date without rebuilding it.
 
-    A new warehouse is first refreshed from ``feeds_dir`` itself, so the
-    call works end to end; pass ``warehouse_root`` of an existing warehouse
-    to add a folder of new lines to it.
+    By default the sales lines of ``feeds_dir`` are appended (``append_sales``);
+    with ``dimensions_changed`` its customer and product feeds are taken in
+    and the fact is re-keyed from stored silver sales (``refresh_dimensions``).
+    A new warehouse is first refreshed from ``feeds_dir`` itself, so the call
+    works end to end.  Returns the row count of each gold relation.
     """
     wh = open_warehouse(spark, warehouse_root)
     if not wh.snapshot():
         return refresh(wh, feeds_dir, as_of).where(F.col("layer") == "gold").select(
             F.col("table_name").alias("relation_name"), "row_count"
         )
+    if dimensions_changed:
+        return refresh_dimensions(wh, feeds_dir, as_of)
     return append_sales(wh, read_feed(spark, feeds_dir, "crm_sales_details"), as_of)

@@ -90,3 +90,23 @@ def test_incremental_append_equals_full_build(spark, data_dir, scratch, tmp_path
     jobs.append_sales(wh, spark.read.parquet(str(second / "crm_sales_details.parquet")), AS_OF)
     assert _rows(wh.read("gold", "fact_sales")) == _rows(Q.fact_sales(spark, feeds))
     assert _rows(wh.read("gold", "report_customers")) == _rows(Q.report_customers(spark, feeds, AS_OF))
+
+
+def test_changed_dimensions_rekey_the_stored_sales(spark, data_dir, scratch, tmp_path):
+    feeds = str(data_dir / "sf0.001")
+    wh = Warehouse(spark, scratch)
+    jobs.refresh(wh, feeds, AS_OF)
+    silver_sales_path = wh.entry("silver", "crm_sales_details").path
+    # the newer delivery: the odd copy of the customer and product feeds
+    newer = tmp_path / "newer"
+    for name in jobs.DIMENSION_FEEDS:
+        read_feeds(spark, str(data_dir / "odd"))[name].write.parquet(str(newer / f"{name}.parquet"))
+    jobs.refresh_dimensions(wh, str(newer), AS_OF)
+    assert wh.entry("silver", "crm_sales_details").path == silver_sales_path
+    # expected: a full build over the new dimension feeds and the original sales
+    combined = tmp_path / "combined"
+    for name in jobs.DIMENSION_FEEDS:
+        spark.read.parquet(str(newer / f"{name}.parquet")).write.parquet(str(combined / f"{name}.parquet"))
+    read_feeds(spark, feeds)["crm_sales_details"].write.parquet(str(combined / "crm_sales_details.parquet"))
+    assert _rows(wh.read("gold", "fact_sales")) == _rows(Q.fact_sales(spark, str(combined)))
+    assert _rows(wh.read("gold", "dim_customers")) == _rows(Q.dim_customers(spark, str(combined), AS_OF))
