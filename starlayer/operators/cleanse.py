@@ -10,9 +10,9 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from starlayer.functions import decode, int_div, parse_yyyymmdd, trim_spaces
+from starlayer.operators.keys import surrogate_key
 
 # Labels and the raw codes that map to them (codes compared trimmed and upper-cased).
 MARITAL_STATUS_CODES = {"Single": "S", "Married": "M"}
@@ -61,16 +61,34 @@ def truncate_to_date(ts: Column) -> Column:
     return F.to_date(ts)
 
 
-def validity_end(key: str, start: str, version_id: str) -> Column:
-    """Day before the next version's start; NULL for the last version or a NULL next start.
+def with_next_start(df: DataFrame, key: str, start: str, version_id: str) -> DataFrame:
+    """Add ``_next_start``: the raw start of the next version of the same raw ``key``.
 
-    Versions share the full raw ``key`` and are ordered by raw start, then
-    version id, NULL first in both.
+    Versions are ordered by start, then version id, NULL first in both; rows
+    with a NULL key form one group, as a window partition would.  Instead
+    of a ``lead`` window, which processes each key's versions in one task,
+    every row gets a gapless number in (key, start, version id) order and is
+    joined to the row numbered one higher.  That join is one-to-one, so a
+    key holding a large share of the rows is spread like any other.
     """
-    w = Window.partitionBy(key).orderBy(
-        F.col(start).asc_nulls_first(), F.col(version_id).asc_nulls_first()
+    rest = [c for c in df.columns if c not in (key, start, version_id)]
+    order = [F.col(c).asc_nulls_first() for c in [key, start, version_id, *rest]]
+    ranked = surrogate_key(df, order, "_version_no")
+    following = ranked.select(
+        (F.col("_version_no") - 1).alias("_version_no"),
+        F.col(key).alias("_next_key"),
+        F.col(start).alias("_next_start_raw"),
     )
-    return F.date_sub(truncate_to_date(F.lead(F.col(start)).over(w)), 1)
+    joined = ranked.join(following, "_version_no", "left")
+    same_key = F.col("_next_key").eqNullSafe(F.col(key))
+    return joined.withColumn("_next_start", F.when(same_key, F.col("_next_start_raw"))).drop(
+        "_version_no", "_next_key", "_next_start_raw"
+    )
+
+
+def validity_end(next_start: Column) -> Column:
+    """Day before the next version's start; NULL for the last version or a NULL next start."""
+    return F.date_sub(truncate_to_date(next_start), 1)
 
 
 def repair_sales(sales: Column, quantity: Column, price: Column) -> Column:
@@ -136,4 +154,5 @@ __all__ = [
     "trim_spaces",
     "truncate_to_date",
     "validity_end",
+    "with_next_start",
 ]

@@ -17,9 +17,26 @@ from pyspark.sql import functions as F
 from starlayer.operators.keys import surrogate_key
 
 
-def left_lookup(df: DataFrame, dim: DataFrame, left_on: str, right_on: str) -> DataFrame:
-    """Keep every row of ``df``; attach the columns of each ``dim`` row whose key matches."""
-    return df.join(dim, F.col(left_on) == F.col(right_on), "left")
+def left_lookup(
+    df: DataFrame, dim: DataFrame, left_on: str, right_on: str, skewed_right: bool = False
+) -> DataFrame:
+    """Keep every row of ``df``; attach the columns of each ``dim`` row whose key matches.
+
+    Adaptive execution can split a skewed partition of the left side of a
+    left join, not of the right.  With ``skewed_right`` the same result is
+    built as an inner join (either side can be split) plus the left rows
+    whose key has no match, found by an anti join against the distinct right
+    keys (a hot key collapses to one row there).
+    """
+    cond = F.col(left_on) == F.col(right_on)
+    if not skewed_right:
+        return df.join(dim, cond, "left")
+    matched = df.join(dim, cond, "inner")
+    keys = dim.select(F.col(right_on).alias("_lookup_key")).distinct()
+    unmatched = df.join(keys, F.col(left_on) == F.col("_lookup_key"), "left_anti")
+    for field in dim.schema.fields:
+        unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return matched.unionByName(unmatched)
 
 
 def prefer_source(primary: Column, fallback: Column, unknown: str = "n/a") -> Column:
@@ -57,7 +74,13 @@ def dim_customers(
     d = demographics.select(F.col("cid").alias("d_cid"), F.col("bdate").alias("d_bdate"), F.col("gen").alias("d_gen"))
     loc = locations.select(F.col("cid").alias("l_cid"), F.col("cntry").alias("l_cntry"))
     merged = (
-        left_lookup(left_lookup(c, d, "c.cst_key", "d_cid"), loc, "c.cst_key", "l_cid")
+        left_lookup(
+            left_lookup(c, d, "c.cst_key", "d_cid", skewed_right=True),
+            loc,
+            "c.cst_key",
+            "l_cid",
+            skewed_right=True,
+        )
         .select(
             F.col("c.cst_id").alias("customer_id"),
             F.col("c.cst_key").alias("customer_number"),

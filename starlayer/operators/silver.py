@@ -48,7 +48,8 @@ def silver_products(crm_prd_info: DataFrame, load_ts: datetime) -> DataFrame:
     """Every product version with split key, decoded line, defaulted cost and validity range."""
     raw_key = F.col("prd_key")
     cat_id, number = C.split_product_key(raw_key)
-    return crm_prd_info.select(
+    versions = C.with_next_start(crm_prd_info, "prd_key", "prd_start_dt", "prd_id")
+    return versions.select(
         F.col("prd_id").cast("bigint"),
         cat_id.alias("cat_id"),
         number.alias("prd_key"),
@@ -56,7 +57,7 @@ def silver_products(crm_prd_info: DataFrame, load_ts: datetime) -> DataFrame:
         C.default_cost(F.col("prd_cost")).cast("int").alias("prd_cost"),
         decode(F.col("prd_line"), C.PRODUCT_LINE_CODES).alias("prd_line"),
         C.truncate_to_date(F.col("prd_start_dt")).alias("prd_start_dt"),
-        C.validity_end("prd_key", "prd_start_dt", "prd_id").alias("prd_end_dt"),
+        C.validity_end(F.col("_next_start")).alias("prd_end_dt"),
         _stamp(load_ts),
     )
 

@@ -78,3 +78,16 @@ def test_sort_merge_and_broadcast_paths_agree(spark, no_broadcast):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(64 * 1024 * 1024))
     broadcast = _summary(fact_sales(sales, products, customers))
     assert merged == broadcast
+
+
+def test_left_lookup_with_skewed_right_side_equals_left_join(spark):
+    from starlayer.operators.gold import left_lookup
+
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d"), (3, "d")], "k int, v string")
+    # key 1 is hot on the right; key 2 has no match; NULL keys never match
+    right = spark.createDataFrame([(1, f"x{i}") for i in range(500)] + [(3, "y"), (None, "z")], "rk int, w string")
+    plain = left_lookup(left, right, "k", "rk")
+    split = left_lookup(left, right, "k", "rk", skewed_right=True)
+    key = lambda r: tuple((v is None, v if v is not None else 0) for v in r)
+    assert sorted(map(tuple, split.collect()), key=key) == sorted(map(tuple, plain.collect()), key=key)
+    assert split.columns == plain.columns
