@@ -34,3 +34,22 @@ def data_dir() -> Path:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="starlayer-test-")
+
+
+@pytest.fixture(scope="module")
+def shared_builds():
+    """Build the layers once per (feed folder, as-of date) for tests of query logic."""
+    from starlayer.plans import queries
+
+    original = queries._build
+    cache = {}
+
+    def cached(spark, feeds_dir, as_of=None):
+        key = (feeds_dir, as_of)
+        if key not in cache:
+            cache[key] = original(spark, feeds_dir, as_of)
+        return cache[key]
+
+    queries._build = cached
+    yield
+    queries._build = original

@@ -24,7 +24,7 @@ def _plan(df) -> str:
 
 
 @pytest.fixture(scope="module")
-def plans(spark, data_dir):
+def plans(spark, shared_builds, data_dir):
     folder = str(data_dir / "sf0.001")
     out = {}
     for name in NAMES:

@@ -52,7 +52,7 @@ def feeds(request, data_dir):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference(spark, feeds, name):
+def test_query_matches_reference(spark, shared_builds, feeds, name):
     folder, con = feeds
     fn = _query(name)
     kwargs = {"as_of": AS_OF} if "as_of" in inspect.signature(fn).parameters else {}
