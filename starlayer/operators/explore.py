@@ -197,8 +197,8 @@ def top_products(fact: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
 def ranked_products(fact: DataFrame, products: DataFrame, n: int = 5, worst: bool = False) -> DataFrame:
     """Names whose revenue rank is at most ``n``, ties kept (so more than ``n`` rows can return).
 
-    Ranked from the top by default, as the reference's 'worst products'
-    query computes; ``worst=True`` ranks from the bottom with NULL lowest.
+    Ranked from the top by default (the long-standing 'ranked products'
+    report); ``worst=True`` ranks from the bottom with NULL lowest.
     A filter on ``rank`` lets Spark cut each partition to its own top ranks
     before the single-partition window.
     """

@@ -51,8 +51,8 @@ def running_sales(fact: DataFrame, reset: str | None = "month") -> DataFrame:
     """Monthly revenue with a running total and a cumulative mean of monthly mean prices.
 
     ``reset`` says when the running total restarts: ``"month"`` (every month,
-    so it equals the month's total, as the reference computes it),
-    ``"year"`` (each calendar year) or ``None`` (never).  The mean of monthly
+    so it equals the month's total; the default, kept for reports that
+    already rely on it), ``"year"`` (each calendar year) or ``None`` (never).  The mean of monthly
     mean prices never restarts; both means truncate toward zero.
     """
     if reset not in RESETS:
