@@ -88,7 +88,7 @@ def customer_count(customers: DataFrame) -> DataFrame:
 
 
 def distinct_customer_count(customers: DataFrame) -> DataFrame:
-    """Distinct customer keys of the dimension (the written form of 'customers who ordered')."""
+    """Distinct customer keys of the dimension; ``distinct_ordering_customers`` counts buyers."""
     return customers.agg(F.countDistinct("customer_key").alias("total_customer"))
 
 

@@ -56,9 +56,10 @@ def check_validity_order(silver_products: DataFrame) -> DataFrame:
 def bad_int_date(raw: Column, fix_lower_bound: bool = False) -> Column:
     """The raw-date validity test.
 
-    As written in the source checks, the last clause flags values above the
-    lower bound, which is nearly every real date; ``fix_lower_bound`` flags
-    values below it instead.
+    By default the last clause flags values above the lower bound, which is
+    nearly every real date (the long-standing form of this check, kept so
+    its counts stay comparable); ``fix_lower_bound`` flags values below it,
+    the intended plausibility test.
     """
     lower = (raw < INT_DATE_LOWER) if fix_lower_bound else (raw > INT_DATE_LOWER)
     return (raw <= 0) | (F.length(raw.cast("string")) != 8) | (raw > INT_DATE_UPPER) | lower
