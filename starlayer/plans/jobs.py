@@ -55,11 +55,11 @@ class _Run:
         self.wh = wh
         self.run_id = run_id or new_run_id()
         self.load_ts: datetime = run_started(self.run_id)
-        self.finished = wh.finished_tables(self.run_id) if run_id else {}
+        self.resuming = run_id is not None
         self.entries: list[TableEntry] = []
 
     def write(self, layer: str, name: str, build, table_type: str = "BASE TABLE") -> TableEntry:
-        entry = self.finished.get((layer, name))
+        entry = self.wh.finished_table(self.run_id, layer, name, table_type) if self.resuming else None
         if entry is None:
             entry = self.wh.write_table(self.run_id, layer, name, build(), table_type)
         self.entries.append(entry)

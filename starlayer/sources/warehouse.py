@@ -71,9 +71,6 @@ class Warehouse:
     def table_path(self, run_id: str, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}/run={run_id}"
 
-    def _done_path(self, run_id: str, layer: str, name: str) -> str:
-        return f"{self.root}/_runs/run={run_id}/{layer}.{name}"
-
     def _commit_path(self, run_id: str) -> str:
         return f"{self.root}/_commits/run={run_id}"
 
@@ -87,10 +84,12 @@ class Warehouse:
         table_type: str = "BASE TABLE",
         partition_by: list[str] | None = None,
     ) -> TableEntry:
-        """Write one table of a run and record that it is complete.
+        """Write one table of a run.
 
         The path belongs to this run alone; rewriting it after a stop
-        replaces only this run's partial output.
+        replaces only this run's partial output.  The write commits with a
+        ``_SUCCESS`` marker, which is how a resumed run knows the table is
+        complete.
         """
         path = self.table_path(run_id, layer, name)
         writer = df.write.mode("overwrite")
@@ -98,9 +97,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count()
-        entry = TableEntry(layer, name, table_type, path, rows)
-        self._record(self._done_path(run_id, layer, name), run_id, [entry])
-        return entry
+        return TableEntry(layer, name, table_type, path, rows)
 
     def _record(self, path: str, run_id: str, entries: list[TableEntry]) -> None:
         rows = [(run_id, e.layer, e.table_name, e.table_type, e.path, e.row_count) for e in entries]
@@ -111,14 +108,12 @@ class Warehouse:
             .json(path)
         )
 
-    def finished_tables(self, run_id: str) -> dict[tuple[str, str], TableEntry]:
-        """Tables of ``run_id`` that were written completely, for resuming a stopped run."""
-        df = _read_or_none(
-            lambda: self.spark.read.schema(_ENTRY_DDL).json(f"{self.root}/_runs/run={run_id}/*")
-        )
-        if df is None:
-            return {}
-        return {(e.layer, e.table_name): e for e in _entries(df.collect())}
+    def finished_table(self, run_id: str, layer: str, name: str, table_type: str = "BASE TABLE") -> TableEntry | None:
+        """The table of ``run_id`` if it was written completely (its write committed), else None."""
+        path = self.table_path(run_id, layer, name)
+        if _read_or_none(lambda: self.spark.read.text(f"{path}/_SUCCESS")) is None:
+            return None
+        return TableEntry(layer, name, table_type, path, self.spark.read.parquet(path).count())
 
     def commit_entries(self, run_id: str, entries: list[TableEntry]) -> list[TableEntry]:
         """Publish exactly ``entries`` as the new snapshot."""
