@@ -26,7 +26,7 @@ from starlayer.operators.reports import report_customers
 from starlayer.operators.silver import silver_layer, clean_sales_columns
 from starlayer.operators.keys import ensure_checkpoint_dir
 from starlayer.plans.build import resolve_as_of
-from starlayer.sources.feeds import FEED_NAMES, read_feed, read_feeds
+from starlayer.sources.feeds import FEED_NAMES, LARGE_FEEDS, read_feed, read_feeds, spread
 from starlayer.sources.warehouse import (
     WAREHOUSE_LAYERS,
     TableEntry,
@@ -78,9 +78,11 @@ class _Run:
 # -- layer steps --------------------------------------------------------------------
 def _bronze_step(run: _Run, feeds: dict[str, DataFrame]) -> list[tuple[str, int, int, int]]:
     counts = []
+    parallelism = run.wh.spark.sparkContext.defaultParallelism
     for name in FEED_NAMES:
         raw = feeds[name]
-        loaded = run.write("bronze", name, lambda raw=raw: accepted_rows(raw))
+        landed = spread(raw, parallelism) if name in LARGE_FEEDS else raw
+        loaded = run.write("bronze", name, lambda landed=landed: accepted_rows(landed))
         rows_read = raw.count()
         counts.append((name, rows_read, loaded.row_count, rows_read - loaded.row_count))
     run.write("quarantine", REJECTS_TABLE, lambda: bronze_rejects(feeds))

@@ -78,6 +78,25 @@ def read_feed(spark: SparkSession, directory: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"feed {name} not found in {directory}")
 
 
+# The order-line feed is the one that grows with the business; the others are
+# customer and product lists.
+LARGE_FEEDS = ("crm_sales_details",)
+
+
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks.
+
+    A feed delivered as a few large files is read in as many tasks as it has
+    splits.  Landing it through one round-robin shuffle writes balanced
+    files, so every later layer is cleaned and joined by all cores.  When
+    the input already has enough splits, as on a cluster reading many files,
+    nothing changes.
+    """
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
 def read_feeds(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
     """All six raw feeds of ``directory``, keyed by feed name."""
     return {name: read_feed(spark, directory, name) for name in FEED_NAMES}
