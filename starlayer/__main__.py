@@ -5,6 +5,7 @@
     python -m starlayer silver   --warehouse DIR [--as-of ...]
     python -m starlayer gold     --warehouse DIR [--as-of ...]
     python -m starlayer append-sales --feeds DIR --warehouse DIR [--as-of ...]
+    python -m starlayer refresh-dimensions --feeds DIR --warehouse DIR [--as-of ...]
     python -m starlayer inventory --warehouse DIR
     python -m starlayer quality  --warehouse DIR [--as-of ...]
     python -m starlayer query NAME --feeds DIR [--as-of ...] [--output DIR]
@@ -27,7 +28,17 @@ from starlayer.sources.warehouse import Warehouse
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="starlayer", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    p.add_argument("command", choices=["refresh", "bronze", "silver", "gold", "append-sales", "inventory", "quality", "query"])
+    p.add_argument("command", choices=[
+            "refresh",
+            "bronze",
+            "silver",
+            "gold",
+            "append-sales",
+            "refresh-dimensions",
+            "inventory",
+            "quality",
+            "query",
+        ],)
     p.add_argument("name", nargs="?", help="query name for the 'query' command")
     p.add_argument("--feeds", help="folder holding the raw feeds")
     p.add_argument("--warehouse", help="warehouse folder (shared storage on a cluster)")
@@ -52,6 +63,8 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.publish_gold_from(wh, args.as_of)
     elif args.command == "append-sales":
         result = jobs.append_sales(wh, read_feed(spark, args.feeds, "crm_sales_details"), args.as_of)
+    elif args.command == "refresh-dimensions":
+        result = jobs.refresh_dimensions(wh, args.feeds, args.as_of)
     elif args.command == "inventory":
         result = jobs.inventory(wh)
     elif args.command == "quality":
