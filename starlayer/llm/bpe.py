@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starlayer.llm.common import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 # Control characters that str.split() takes for white space but \s in the file's patterns does not.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _SPACES = regex.compile(r"\s+")

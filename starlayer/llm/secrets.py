@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from starlayer.llm.common import read_table
+from starlayer.llm.common import read_table, stored
 
 SCOPE = 300
 
@@ -104,8 +104,12 @@ def link_parts(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """One row per reported span: ``doc_id, kind, start, end``."""
-    return link_parts(pattern_spans(docs))
+    """One row per reported span: ``doc_id, kind, start, end``.
+
+    The matches are few beside the texts; they are stored once, so that the
+    texts are scanned once although the linking reads the matches three times.
+    """
+    return link_parts(stored(pattern_spans(docs), "pattern-spans"))
 
 
 def _listed(kinds: dict) -> Column:
