@@ -42,7 +42,7 @@ from starlayer.llm.common import id_remainder, read_table, stored
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 HELD_OUT, FOLDS = 2, 7
-COMMON_WORDS, LONGEST_COMMON = 200_000, 40
+COMMON_WORDS, LONGEST_COMMON = 100_000, 40
 HELD_WORDS = 300_000
 GROUPS = 7
 PASSES = 2
@@ -205,6 +205,19 @@ def train_lattice(docs: DataFrame, in_training: str, vocabulary: str | None = No
     return LatticeModel(words, tokens, distinct, documents, (ends + 0.5) / (ends + 0.5).sum(), np.log10(end))
 
 
+def _common_words(words: DataFrame, most: int = COMMON_WORDS) -> DataFrame:
+    """The words seen most often, ``most`` at the most: all above a count that a histogram of counts gives."""
+    short = words.where((F.octet_length("word") <= LONGEST_COMMON) & (F.col("trained") > 0))
+    size = F.floor(8 * F.log2("trained"))
+    total, least = 0, 0
+    for row in sorted(short.groupBy(size.alias("size")).count().collect(), reverse=True):
+        total, least = total + row["count"], row["size"]
+        if total > most:
+            least += 1
+            break
+    return short.where(size >= least)
+
+
 def score_documents(docs: DataFrame, model: LatticeModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` of every text.
 
@@ -213,7 +226,7 @@ def score_documents(docs: DataFrame, model: LatticeModel) -> DataFrame:
     read; only the rest meets the word table in a join, so no word is hot.
     """
     spread, n = model.tokens + model.distinct + 1, len(model.shares)
-    common = model.words.where(F.octet_length("word") <= LONGEST_COMMON).orderBy(F.desc("trained"), "word").limit(COMMON_WORDS).toPandas()
+    common = _common_words(model.words).toPandas()
     table = np.array([*common["log10_p"], np.zeros(n)], np.float32).reshape(-1, n)
     shared = docs.sparkSession.sparkContext.broadcast((common["word"].map(bytes).tolist(), common["trained"].to_numpy(float), table))
     sums = ["n_tokens", "n_known", "base", *(f"score_{k}" for k in range(n))]

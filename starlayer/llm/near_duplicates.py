@@ -11,12 +11,13 @@ The steps:
 2. Token frequencies are counted exactly and sent back to the documents they
    came from, in packed arrays.  A token of one document alone links nothing,
    so documents with too many such tokens leave here.  Most do.
-3. Each remaining document lists its first shared tokens under every order.
-   Where documents meet on a token of the first order, each is paired with
-   one of them, not with all: linked documents form one component either way.
-4. Pairs that also meet under the other orders are compared on whole texts.
-5. Documents that met but are still in different components are paired in
-   full, so no link is lost.
+3. Each remaining document lists its first shared tokens under every order,
+   and a few seeds, the smallest hashes of its shared tokens.  Where documents
+   have a seed in common, each is paired with one of them, not with all:
+   linked documents form one component either way.
+4. Pairs that meet under every order are compared on whole texts.
+5. Documents that meet under the first order but are still in different
+   components are paired in full, so no link is lost.
 
 A document's set holds its distinct runs of five words, A-Z in lower case.
 With fewer words the whole text is one run; without words the set is empty
@@ -36,7 +37,7 @@ from starlayer.llm.common import read_table, stored
 from starlayer.llm.components import connected_components
 from starlayer.llm.hashing import mixed, shingle_hashes
 
-WIDTH, PERCENT, ORDERS = 5, 80, 3
+WIDTH, PERCENT, ORDERS, SEEDS = 5, 80, 3, 4
 PACKED_TOKENS = 400_000  # tokens whose frequencies travel together
 SLICE_BYTES = 24 << 20  # text per slice of the token space
 PAIRS_PER_TASK = 5_000
@@ -62,7 +63,7 @@ def shingle_nodes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
-    """``doc_id, n, prefix_1 ... prefix_k`` of the documents that may have a partner.
+    """``doc_id, n, seeds, prefix_1 ... prefix_k`` of the documents that may have a partner.
 
     A prefix holds the document's shared tokens among its first ones under an
     order; tokens of one document alone come first in every order.
@@ -138,7 +139,7 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
             order = np.argsort(owner, kind="stable")
             owner, token, times = owner[order], token[order], times[order]
             ends = np.searchsorted(owner, np.arange(len(ids) + 1))
-            out = {c: [] for c in ("doc_id", "n", *names)}
+            out = {c: [] for c in ("doc_id", "n", "seeds", *names)}
             for k, (doc_id, n) in enumerate(zip(ids.tolist(), sizes.tolist(), strict=True)):
                 own, often = token[ends[k] : ends[k + 1]], times[ends[k] : ends[k + 1]]
                 # A partner shares at least percent of the set; the prefix is one longer than what may be missing.
@@ -147,9 +148,10 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                     continue
                 out["doc_id"].append(doc_id)
                 out["n"].append(n)
+                out["seeds"].append([int(mixed(own.view(np.uint64), 101 + j).min().view(np.int64)) for j in range(SEEDS)])
                 for j, name in enumerate(names):
                     out[name].append(own[np.lexsort((mixed(own.view(np.uint64), j + 1), often))[:length]])
-            kinds = [pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * orders]
+            kinds = [pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * (orders + 1)]
             return pa.record_batch([pa.array(v, t) for v, t in zip(out.values(), kinds, strict=True)], list(out))
 
         for batch in batches:
@@ -165,14 +167,14 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     few = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     tokens = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, "slice int, pack long, head binary, tokens binary, owners binary")
     found = tokens.repartition(min(slices, 10 * few), "slice").sortWithinPartitions("slice").mapInArrow(counted, "pack long, head binary, found binary")
-    return found.repartition(few, "pack").sortWithinPartitions("pack").mapInArrow(listed, "doc_id long, n long, " + ", ".join(f"{c} array<long>" for c in names))
+    return found.repartition(few, "pack").sortWithinPartitions("pack").mapInArrow(listed, "doc_id long, n long, seeds array<long>, " + ", ".join(f"{c} array<long>" for c in names))
 
 
 def _meeting_pairs(rows: DataFrame, percent: int, everyone: bool) -> DataFrame:
     """Pairs ``a, b`` of nodes that meet on a token and differ in ``component``.
 
     ``rows`` has token, node, n and component.  Each node is paired with the
-    first one of its component-mixed token, or with all if ``everyone``.
+    first one that has the token, or with all if ``everyone``.
     """
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,23 +210,23 @@ def verified_links(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, width
     sent to several tasks, each with a part of them.
     """
     pairs = stored(pairs, "candidate-pairs")
-    others = [f"prefix_{k + 1}" for k in range(1, orders)]
+    filters = [f"prefix_{k + 1}" for k in range(orders)]
     parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PAIRS_PER_TASK).cast("int").alias("parts"))
     heads = parts.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     members = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part"))
     wanted = stored(heads.unionByName(members), "pair-members")
     texts = docs.select(F.col("doc_id").cast("long").alias("b"), "text")
-    sides = wanted.join(prefixes.select(F.col("doc_id").alias("b"), *others), "b")
+    sides = wanted.join(prefixes.select(F.col("doc_id").alias("b"), *filters), "b")
     sides = texts.join(F.broadcast(sides) if wanted.count() * orders <= SMALL_IDS // 20 else sides, "b")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, first, filters, out = None, None, [], []
+        now, first, own, out = None, None, [], []
         for batch in batches:
             for r in batch.to_pylist():
                 if r["a"] == r["b"]:
-                    now, first, filters = r["a"], _set_of(r["text"], width), [set(r[c]) for c in others]
+                    now, first, own = r["a"], _set_of(r["text"], width), [set(r[c]) for c in filters]
                     continue
-                if now != r["a"] or any(f.isdisjoint(r[c]) for f, c in zip(filters, others, strict=True)):
+                if now != r["a"] or any(f.isdisjoint(r[c]) for f, c in zip(own, filters, strict=True)):
                     continue
                 second = _set_of(r["text"], width)
                 common = len(np.intersect1d(first, second, assume_unique=True))
@@ -242,11 +244,11 @@ def near_duplicate_components(docs: DataFrame, width: int = WIDTH, percent: int
     """``doc_id, n_shingles, component_id``: the smallest id reachable over links, the document's own included."""
     nodes = stored(shingle_nodes(docs, width), "shingle-nodes")
     prefixes = stored(shared_prefixes(docs, width, percent, orders).join(nodes.where("doc_id = node").select("doc_id"), "doc_id", "left_semi"), "prefixes")
-    rows = prefixes.select(F.explode("prefix_1").alias("token"), F.col("doc_id").alias("node"), "n", F.col("doc_id").alias("component"))
-    links = stored(verified_links(_meeting_pairs(rows, percent, everyone=False), docs, prefixes, width, percent, orders), "near-links")
+    nodes_by = lambda tokens: prefixes.select(F.explode(tokens).alias("token"), F.col("doc_id").alias("node"), "n", F.col("doc_id").alias("component"))
+    links = stored(verified_links(_meeting_pairs(nodes_by("seeds"), percent, everyone=False), docs, prefixes, width, percent, orders), "near-links")
     found = stored(connected_components(links), "components")
     # What met under the first order but is still apart is compared pair by pair.
-    labelled = rows.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes_by("prefix_1").drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed_tokens = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
     rest = _meeting_pairs(labelled.join(mixed_tokens, "token", "left_semi"), percent, everyone=True)
     more = stored(verified_links(rest, docs, prefixes, width, percent, orders), "near-links")

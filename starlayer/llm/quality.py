@@ -171,10 +171,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
     Rows are chosen by a hash of their id.  Null labels and labels without a
     document are passed over.
     """
+    usable = labels.where(F.col("quality").isNotNull() & (id_remainder(F.col("doc_id"), HELD_OUT_FOLDS) != 0))
+    share = max_rows / max(usable.count(), 1)  # thins the labels where they are read; the limit settles the rest
     chosen = (
-        labels.where(F.col("quality").isNotNull() & (id_remainder(F.col("doc_id"), HELD_OUT_FOLDS) != 0))
+        usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
         .select("doc_id", F.col("quality").cast("double").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)), "doc_id")
         .limit(max_rows)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
