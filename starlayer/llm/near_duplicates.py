@@ -240,6 +240,14 @@ def verified_links(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, width
     return ordered.mapInArrow(compared, "a long, b long")
 
 
+def _contracted(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Links between the components that ``links`` join, and from every known node to its component."""
+    of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
+    ends = links.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    joined = ends.select(F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b")).distinct()
+    return found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(joined)
+
+
 def near_duplicate_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id reachable over links, the document's own included."""
     nodes = stored(shingle_nodes(docs, width), "shingle-nodes")
@@ -247,13 +255,15 @@ def near_duplicate_components(docs: DataFrame, width: int = WIDTH, percent: int
     nodes_by = lambda tokens: prefixes.select(F.explode(tokens).alias("token"), F.col("doc_id").alias("node"), "n", F.col("doc_id").alias("component"))
     links = stored(verified_links(_meeting_pairs(nodes_by("seeds"), percent, everyone=False), docs, prefixes, width, percent, orders), "near-links")
     found = stored(connected_components(links), "components")
-    # What met under the first order but is still apart is compared pair by pair.
-    labelled = nodes_by("prefix_1").drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_tokens = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
-    rest = _meeting_pairs(labelled.join(mixed_tokens, "token", "left_semi"), percent, everyone=True)
-    more = stored(verified_links(rest, docs, prefixes, width, percent, orders), "near-links")
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+    # What meets under the first order but is still apart: first with one partner each, which joins
+    # most groups, then pair by pair.
+    for everyone in (False, True):
+        labelled = nodes_by("prefix_1").drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        apart = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
+        pairs = _meeting_pairs(labelled.join(apart, "token", "left_semi"), percent, everyone)
+        more = stored(verified_links(pairs, docs, prefixes, width, percent, orders), "near-links")
+        if not more.isEmpty():
+            found = stored(connected_components(_contracted(found, more)), "components")
     return (
         nodes.join(found, "node", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
