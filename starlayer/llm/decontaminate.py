@@ -33,7 +33,7 @@ from starlayer.llm.common import read_table
 
 MOST_ITEMS = 200_000
 DIMENSIONS, SPARE, PASSAGE = 64, 16, 64
-COVERED, COSINE = 0.7, 0.5
+COVERED, COSINE = 0.7, 0.55
 COPIED, REWORDED, ANSWER_WORDS = 0.8, 0.6, 5
 _MARKS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
@@ -167,6 +167,9 @@ def leaks_in(text: str | None, latent: LatentItems) -> list[tuple[int, int, floa
                 item_id, wanted = latent.items[numbers[j]]
                 margin = len(wanted) // 2 + 2
                 place = words[max(some[i] - margin, 0) : some[i] + n + margin]
+                present = set(place)
+                if sum(w in present for w in wanted) < REWORDED * len(wanted):
+                    continue  # no subsequence can be long enough
                 share = common_subsequence(wanted, place) / len(wanted)
                 if share < REWORDED or share <= best.get(numbers[j], (0, 0, 0, 0.0))[3]:
                     continue
