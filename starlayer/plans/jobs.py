@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from starlayer.operators.bronze import accepted_rows, bronze_rejects
 from starlayer.operators.gold import dim_customers, dim_products, fact_sales
-from starlayer.operators.merge import customers_from_revisions, merge_customer_revisions
+from starlayer.operators.merge import RAW_CUSTOMER_COLUMNS, customers_from_revisions, merge_customer_revisions
 from starlayer.operators.reports import report_customers
 from starlayer.operators.silver import silver_layer, clean_sales_columns
 from starlayer.operators.keys import ensure_checkpoint_dir
 from starlayer.plans.build import resolve_as_of
-from starlayer.sources.feeds import FEED_NAMES, LARGE_FEEDS, read_feed, read_feeds, spread
+from starlayer.sources.feeds import FEED_NAMES, read_feed, read_feeds
 from starlayer.sources.warehouse import (
     WAREHOUSE_LAYERS,
     TableEntry,
@@ -38,6 +38,7 @@ from starlayer.sources.warehouse import (
 
 GOLD_RELATIONS = ("dim_customers", "dim_products", "fact_sales", "report_customers")
 REJECTS_TABLE = "bronze_rejects"
+REVISIONS = ("customer_revisions", "crm_cust_info")
 
 
 def open_warehouse(spark: SparkSession, warehouse_root: str | None = None) -> Warehouse:
@@ -75,14 +76,25 @@ class _Run:
         return {e.table_name: read_entry(self.wh.spark, e) for e in self.entries if e.layer == layer}
 
 
+def _joined(old: TableEntry | None, part: TableEntry) -> TableEntry:
+    """The table ``old`` with one more part."""
+    if old is None:
+        return part
+    return TableEntry(part.layer, part.table_name, part.table_type, f"{old.path},{part.path}", old.row_count + part.row_count)
+
+
+def _quarantine(run: _Run, current: dict, feeds: dict[str, DataFrame]) -> TableEntry:
+    """Add the over-long values of newly delivered ``feeds`` to the reject table."""
+    part = run.wh.write_table(run.run_id, "quarantine", REJECTS_TABLE, bronze_rejects(feeds))
+    return _joined(current.get(("quarantine", REJECTS_TABLE)), part)
+
+
 # -- layer steps --------------------------------------------------------------------
 def _bronze_step(run: _Run, feeds: dict[str, DataFrame]) -> list[tuple[str, int, int, int]]:
     counts = []
-    parallelism = run.wh.spark.sparkContext.defaultParallelism
     for name in FEED_NAMES:
         raw = feeds[name]
-        landed = spread(raw, parallelism) if name in LARGE_FEEDS else raw
-        loaded = run.write("bronze", name, lambda landed=landed: accepted_rows(landed))
+        loaded = run.write("bronze", name, lambda raw=raw: accepted_rows(raw))
         rows_read = raw.count()
         counts.append((name, rows_read, loaded.row_count, rows_read - loaded.row_count))
     run.write("quarantine", REJECTS_TABLE, lambda: bronze_rejects(feeds))
@@ -201,8 +213,8 @@ def append_sales(wh: Warehouse, new_lines: DataFrame, as_of: date | None = None)
     so the surrogate keys of earlier lines stay valid.
     """
     as_of = resolve_as_of(as_of)
-    run = _Run(wh, None)
-    current = {(e.layer, e.table_name): e for e in wh.snapshot()}
+    run, base = _Run(wh, None), wh.latest_commit()
+    current = {(e.layer, e.table_name): e for e in wh.snapshot(base)}
     for layer in WAREHOUSE_LAYERS:
         if not any(k[0] == layer for k in current):
             raise ValueError(f"the warehouse at {wh.root} has no published {layer} layer")
@@ -212,8 +224,8 @@ def append_sales(wh: Warehouse, new_lines: DataFrame, as_of: date | None = None)
         "crm_sales_details",
         lambda: clean_sales_columns(read_entry(wh.spark, bronze_part), F.lit(run.load_ts)),
     )
-    customers = wh.read("gold", "dim_customers")
-    products = wh.read("gold", "dim_products")
+    customers = read_entry(wh.spark, current[("gold", "dim_customers")])
+    products = read_entry(wh.spark, current[("gold", "dim_products")])
     fact_part = run.write(
         "gold",
         "fact_sales",
@@ -222,14 +234,12 @@ def append_sales(wh: Warehouse, new_lines: DataFrame, as_of: date | None = None)
     )
     merged: dict[tuple[str, str], TableEntry] = dict(current)
     for part in (bronze_part, silver_part, fact_part):
-        old = current[(part.layer, part.table_name)]
-        merged[(part.layer, part.table_name)] = TableEntry(
-            part.layer, part.table_name, part.table_type, f"{old.path},{part.path}", old.row_count + part.row_count
-        )
+        merged[(part.layer, part.table_name)] = _joined(current[(part.layer, part.table_name)], part)
+    merged[("quarantine", REJECTS_TABLE)] = _quarantine(run, current, {"crm_sales_details": new_lines})
     fact_all = read_entry(wh.spark, merged[("gold", "fact_sales")])
     report = wh.write_table(run.run_id, "gold", "report_customers", report_customers(fact_all, customers, as_of), "VIEW")
     merged[("gold", "report_customers")] = report
-    wh.commit(run.run_id, list(merged.values()))
+    wh.commit_entries(run.run_id, list(merged.values()), base)
     wh.publish_views("gold")
     rows = [(n, merged[("gold", n)].row_count) for n in GOLD_RELATIONS]
     return wh.spark.createDataFrame(rows, "relation_name string, row_count bigint")
@@ -248,8 +258,8 @@ def refresh_dimensions(wh: Warehouse, feeds_dir: str, as_of: date | None = None)
     The report follows the new fact.  All of it is published by one commit.
     """
     as_of = resolve_as_of(as_of)
-    run = _Run(wh, None)
-    current = {(e.layer, e.table_name): e for e in wh.snapshot()}
+    run, base = _Run(wh, None), wh.latest_commit()
+    current = {(e.layer, e.table_name): e for e in wh.snapshot(base)}
     if ("silver", "crm_sales_details") not in current:
         raise ValueError(f"the warehouse at {wh.root} has no published silver sales")
     feeds = {name: read_feed(wh.spark, feeds_dir, name) for name in DIMENSION_FEEDS}
@@ -261,8 +271,9 @@ def refresh_dimensions(wh: Warehouse, feeds_dir: str, as_of: date | None = None)
     silver = run.tables("silver")
     silver["crm_sales_details"] = read_entry(wh.spark, current[("silver", "crm_sales_details")])
     counts = _gold_step(run, silver, as_of)
-    keep = [e for k, e in current.items() if k not in {(e2.layer, e2.table_name) for e2 in run.entries}]
-    wh.commit_entries(run.run_id, keep + run.entries)
+    entries = [*run.entries, _quarantine(run, current, feeds)]
+    replaced = {(e.layer, e.table_name) for e in entries} | {REVISIONS}
+    wh.commit_entries(run.run_id, [e for k, e in current.items() if k not in replaced] + entries, base)
     wh.publish_views("gold")
     return wh.spark.createDataFrame(counts, "relation_name string, row_count bigint")
 
@@ -270,22 +281,25 @@ def refresh_dimensions(wh: Warehouse, feeds_dir: str, as_of: date | None = None)
 def upsert_customer_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Merge one batch of raw customer revisions into the stored customer table.
 
-    The store is a pair of tables: the winning raw revisions (``layer``
-    ``customer_revisions``) and the silver customer table derived from them.
-    Returns the silver customer table after the merge.
+    The winning raw revisions are stored beside the silver table derived from
+    them.  On a warehouse without stored revisions, as after a refresh, the
+    published bronze customers are what the batch is merged into.  The batch
+    joins bronze too, so a later silver load keeps it.  Returns the silver
+    customer table after the merge.
     """
-    run = _Run(wh, None)
-    current = {(e.layer, e.table_name): e for e in wh.snapshot()}
-    stored = current.get(("customer_revisions", "crm_cust_info"))
+    run, base = _Run(wh, None), wh.latest_commit()
+    current = {(e.layer, e.table_name): e for e in wh.snapshot(base)}
+    bronze, silver = ("bronze", "crm_cust_info"), ("silver", "crm_cust_info")
+    stored = current.get(REVISIONS) or current.get(bronze)
     stored_df = read_entry(wh.spark, stored) if stored else None
-    winners = run.write(
-        "customer_revisions", "crm_cust_info", lambda: merge_customer_revisions(stored_df, accepted_rows(batch))
-    )
-    customers = run.write(
-        "silver", "crm_cust_info", lambda: customers_from_revisions(read_entry(wh.spark, winners), run.load_ts)
-    )
-    keep = [e for k, e in current.items() if k not in {("customer_revisions", "crm_cust_info"), ("silver", "crm_cust_info")}]
-    wh.commit_entries(run.run_id, keep + [winners, customers])
+    winners = run.write(*REVISIONS, lambda: merge_customer_revisions(stored_df, accepted_rows(batch)))
+    customers = run.write(*silver, lambda: customers_from_revisions(read_entry(wh.spark, winners), run.load_ts))
+    landed = run.write(*bronze, lambda: accepted_rows(batch.select(*RAW_CUSTOMER_COLUMNS)))
+    changed = {
+        REVISIONS: winners, silver: customers, bronze: _joined(current.get(bronze), landed),
+        ("quarantine", REJECTS_TABLE): _quarantine(run, current, {"crm_cust_info": batch.select(*RAW_CUSTOMER_COLUMNS)}),
+    }
+    wh.commit_entries(run.run_id, list((current | changed).values()), base)
     return read_entry(wh.spark, customers)
 
 

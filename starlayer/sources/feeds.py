@@ -8,10 +8,10 @@ feed or column, or a value that cannot take its type, fails the read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from starlayer.sources.schemas import BRONZE_SCHEMAS
 
@@ -22,17 +22,27 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the declared columns in declared order, cast to declared types.
 
     Unlike ``DataFrame.to``, a missing column is an error, never a column of
-    NULLs.  Casts run in ANSI mode, so an unconvertible value fails the job.
+    NULLs.  A value that the declared type can't hold exactly, such as 12.7 for
+    a whole number, fails the job.
     """
     present = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise ValueError(f"missing columns {missing}; found {df.columns}")
     return df.select(
-        *[F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields]
+        *[_exact_cast(df, present[f.name.lower()], f.dataType).alias(f.name) for f in schema.fields]
     )
 
 
+def _exact_cast(df: DataFrame, column: str, to: DataType) -> Column:
+    """``column`` as type ``to``; numbers must come back unchanged."""
+    value, given = F.col(column), df.schema[column].dataType
+    if given == to or not (isinstance(given, NumericType) and isinstance(to, NumericType)):
+        return value.cast(to)
+    lost = F.raise_error(F.concat(F.lit(f"{column} can't hold "), value.cast("string")))
+    return F.when(value.isNull() | (value.try_cast(to).cast(given) == value), value.try_cast(to)).otherwise(lost.cast(to))
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Typed read of comma-separated text with one header row.
 
@@ -78,25 +88,6 @@ def read_feed(spark: SparkSession, directory: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"feed {name} not found in {directory}")
 
 
-# The order-line feed is the one that grows with the business; the others are
-# customer and product lists.
-LARGE_FEEDS = ("crm_sales_details",)
-
-
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Spread ``df`` over at least ``min_partitions`` tasks.
-
-    A feed delivered as a few large files is read in as many tasks as it has
-    splits.  Landing it through one round-robin shuffle writes balanced
-    files, so every later layer is cleaned and joined by all cores.  When
-    the input already has enough splits, as on a cluster reading many files,
-    nothing changes.
-    """
-    if df.rdd.getNumPartitions() >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
-
-
 def read_feeds(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
     """All six raw feeds of ``directory``, keyed by feed name."""
     return {name: read_feed(spark, directory, name) for name in FEED_NAMES}

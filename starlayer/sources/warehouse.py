@@ -5,7 +5,9 @@ run's files.  A run becomes visible only through a commit record: a small
 JSON table listing, for every layer and table, the path readers must use and
 its row count.  Readers take the newest commit, so they see either the
 previous complete warehouse or the new one, never a mix, and a stopped run
-leaves the last complete warehouse readable.  Run ids sort by time.
+leaves the last complete warehouse readable.  Commits are numbered when they
+are made, whenever their run began; two writers that start from the same
+commit can't both follow it.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ LAYERS = ("bronze", "silver", "gold", "quarantine")
 WAREHOUSE_LAYERS = ("bronze", "silver", "gold")
 
 _ENTRY_DDL = (
-    "commit_id string, layer string, table_name string, table_type string, "
+    "commit_no bigint, commit_id string, layer string, table_name string, table_type string, "
     "path string, row_count bigint"
 )
 
@@ -71,8 +73,8 @@ class Warehouse:
     def table_path(self, run_id: str, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}/run={run_id}"
 
-    def _commit_path(self, run_id: str) -> str:
-        return f"{self.root}/_commits/run={run_id}"
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/_commits/commit-{number:012d}"
 
     # -- writing -----------------------------------------------------------
     def write_table(
@@ -99,13 +101,13 @@ class Warehouse:
         rows = self.spark.read.parquet(path).count()
         return TableEntry(layer, name, table_type, path, rows)
 
-    def _record(self, path: str, run_id: str, entries: list[TableEntry]) -> None:
-        rows = [(run_id, e.layer, e.table_name, e.table_type, e.path, e.row_count) for e in entries]
+    def _record(self, number: int, run_id: str, entries: list[TableEntry]) -> None:
+        rows = [(number, run_id, e.layer, e.table_name, e.table_type, e.path, e.row_count) for e in entries]
         (
             self.spark.createDataFrame(rows, _ENTRY_DDL)
             .coalesce(1)
-            .write.mode("overwrite")
-            .json(path)
+            .write.mode("errorifexists")
+            .json(self._commit_path(number))
         )
 
     def finished_table(self, run_id: str, layer: str, name: str, table_type: str = "BASE TABLE") -> TableEntry | None:
@@ -115,30 +117,47 @@ class Warehouse:
             return None
         return TableEntry(layer, name, table_type, path, self.spark.read.parquet(path).count())
 
-    def commit_entries(self, run_id: str, entries: list[TableEntry]) -> list[TableEntry]:
-        """Publish exactly ``entries`` as the new snapshot."""
+    def commit_entries(self, run_id: str, entries: list[TableEntry], base: int | None = None) -> list[TableEntry]:
+        """Publish exactly ``entries`` as the new snapshot.
+
+        ``base`` is the number of the commit that ``entries`` build on; if
+        another has followed it, nothing is published and the run must be
+        repeated on the new snapshot.
+        """
+        latest = self.latest_commit()
+        if base is not None and base != latest:
+            raise RuntimeError(f"commit {latest} was made after commit {base}, on which run {run_id} builds; repeat the run")
         snapshot = sorted(entries, key=lambda e: (_layer_rank(e.layer), e.layer, e.table_name))
-        self._record(self._commit_path(run_id), run_id, snapshot)
+        self._record(latest + 1, run_id, snapshot)
         return snapshot
 
     def commit(self, run_id: str, entries: list[TableEntry]) -> list[TableEntry]:
-        """Publish ``entries``; layers they do not mention keep their current tables."""
+        """Publish ``entries``; layers they do not mention keep their current tables.
+
+        Stored customer revisions belong to the bronze and silver tables they
+        were merged into, and go when these are replaced.
+        """
         replaced = {e.layer for e in entries}
+        if replaced & {"bronze", "silver"}:
+            replaced.add("customer_revisions")
         keep = [e for e in self.snapshot() if e.layer not in replaced]
         return self.commit_entries(run_id, keep + list(entries))
 
     # -- reading -----------------------------------------------------------
-    def snapshot(self) -> list[TableEntry]:
-        """Entries of the newest commit (an empty list for a new warehouse)."""
-        df = _read_or_none(
-            lambda: self.spark.read.schema(_ENTRY_DDL).json(f"{self.root}/_commits/*")
-        )
-        if df is None:
-            return []
-        newest = df.agg(F.max("commit_id")).first()[0]
-        if newest is None:
+    def _commits(self) -> DataFrame | None:
+        return _read_or_none(lambda: self.spark.read.schema(_ENTRY_DDL).json(f"{self.root}/_commits/*"))
+
+    def latest_commit(self) -> int:
+        """Number of the newest commit, 0 for a new warehouse."""
+        df = self._commits()
+        return (df.agg(F.max("commit_no")).first()[0] if df is not None else None) or 0
+
+    def snapshot(self, number: int | None = None) -> list[TableEntry]:
+        """Entries of the newest commit, or of commit ``number`` (an empty list for a new warehouse)."""
+        number = self.latest_commit() if number is None else number
+        if not number:
             return []
-        return _entries(df.where(F.col("commit_id") == newest).collect())
+        return _entries(self.spark.read.schema(_ENTRY_DDL).json(self._commit_path(number)).collect())
 
     def entry(self, layer: str, name: str) -> TableEntry:
         for e in self.snapshot():
