@@ -57,7 +57,7 @@ def bad_int_date(raw: Column, fix_lower_bound: bool = False) -> Column:
     """The raw-date validity test.
 
     By default the last clause flags values above the lower bound, which is
-    nearly every real date (the long-standing form of this check, kept so
+    nearly every real date (the plain form of this check, kept so
     its counts stay comparable); ``fix_lower_bound`` flags values below it,
     the intended plausibility test.
     """
