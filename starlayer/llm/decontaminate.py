@@ -45,7 +45,10 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass
 class LatentItems:
-    """The benchmark in latent space: term numbers, term vectors, and items by window length."""
+    """The benchmark in latent space: term numbers, term vectors, and items by window length.
+
+    The last vector is zero and stands for all other words, numbered -1.
+    """
 
     terms: dict[bytes, int]
     vectors: np.ndarray
@@ -122,7 +125,7 @@ def latent_items(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENS
     values, basis = np.linalg.eigh((core + core.T) / 2)
     half = (image + shift * probe) @ (basis / np.sqrt(np.maximum(values, values.max() * 1e-10)))
     directions = np.linalg.svd(half, full_matrices=False)[0][:, :dimensions]
-    vectors = (directions * idf[:, None]).astype(np.float32)
+    vectors = np.vstack([directions * idf[:, None], np.zeros((1, directions.shape[1]))]).astype(np.float32)
 
     by_length: dict[int, list[int]] = {}
     for k, (_, words) in enumerate(items):
@@ -160,7 +163,7 @@ def leaks_in(text: str | None, latent: LatentItems) -> list[tuple[int, int, floa
             if not len(some):
                 continue
             inside = at[some[:, None] + np.arange(n)]
-            view = (latent.vectors[inside] * (inside >= 0)[:, :, None]).sum(1)
+            view = latent.vectors[inside].sum(1)
             view /= np.maximum(np.linalg.norm(view, axis=1, keepdims=True), 1e-9)
             near = view @ items.T
             for i, j in zip(*np.nonzero(near >= COSINE), strict=True):
