@@ -12,9 +12,10 @@ The steps:
    came from, in packed arrays.  A token of one document alone links nothing,
    so documents with too many such tokens leave here.  Most do.
 3. Each remaining document lists its first shared tokens under every order,
-   and a few seeds, the smallest hashes of its shared tokens.  Where documents
-   have a seed in common, each is paired with one of them, not with all:
-   linked documents form one component either way.
+   a few seeds, the smallest hashes of its shared tokens, and a bit sketch of
+   them, which bounds how similar two sets can be.  Where documents have a
+   seed in common, each is paired with one of them, not with all: linked
+   documents form one component either way.
 4. Pairs that meet under every order are compared on whole texts.
 5. Documents that meet under the first order but are still in different
    components are paired in full, so no link is lost.
@@ -41,6 +42,8 @@ WIDTH, PERCENT, ORDERS, SEEDS = 5, 80, 3, 4
 PACKED_TOKENS = 400_000  # tokens whose frequencies travel together
 SLICE_BYTES = 24 << 20  # text per slice of the token space
 PAIRS_PER_TASK = 5_000
+SKETCH_BITS = 1024
+BLOCK_NODES = 4_096  # nodes of one token that are compared in one task
 SMALL_IDS = 2_000_000  # ids that may be broadcast
 
 
@@ -48,6 +51,12 @@ def _set_of(text: str | None, width: int) -> np.ndarray:
     return shingle_hashes((text or "").encode("utf-8", "replace"), width)
 
 
+def _sketch(tokens: np.ndarray) -> bytes:
+    """``SKETCH_BITS`` bits, each telling whether an odd number of the tokens falls on it."""
+    counts = np.bincount((mixed(tokens.view(np.uint64), 89) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 def shingle_nodes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``doc_id, n_shingles, node``: documents with equal sets share the smallest of their ids as node."""
 
@@ -63,10 +72,10 @@ def shingle_nodes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
-    """``doc_id, n, seeds, prefix_1 ... prefix_k`` of the documents that may have a partner.
+    """``doc_id, n, alone, sketch, seeds, prefix_1 ... prefix_k`` of the documents that may have a partner.
 
     A prefix holds the document's shared tokens among its first ones under an
-    order; tokens of one document alone come first in every order.
+    order; tokens of one document alone, counted in ``alone``, come first in every order.
     """
     spark = docs.sparkSession
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -139,7 +148,7 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
             order = np.argsort(owner, kind="stable")
             owner, token, times = owner[order], token[order], times[order]
             ends = np.searchsorted(owner, np.arange(len(ids) + 1))
-            out = {c: [] for c in ("doc_id", "n", "seeds", *names)}
+            out = {c: [] for c in ("doc_id", "n", "alone", "sketch", "seeds", *names)}
             for k, (doc_id, n) in enumerate(zip(ids.tolist(), sizes.tolist(), strict=True)):
                 own, often = token[ends[k] : ends[k + 1]], times[ends[k] : ends[k + 1]]
                 # A partner shares at least percent of the set; the prefix is one longer than what may be missing.
@@ -148,10 +157,12 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                     continue
                 out["doc_id"].append(doc_id)
                 out["n"].append(n)
+                out["alone"].append(n - len(own))
+                out["sketch"].append(_sketch(own))
                 out["seeds"].append([int(mixed(own.view(np.uint64), 101 + j).min().view(np.int64)) for j in range(SEEDS)])
                 for j, name in enumerate(names):
                     out[name].append(own[np.lexsort((mixed(own.view(np.uint64), j + 1), often))[:length]])
-            kinds = [pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * (orders + 1)]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * (orders + 1)]
             return pa.record_batch([pa.array(v, t) for v, t in zip(out.values(), kinds, strict=True)], list(out))
 
         for batch in batches:
@@ -167,40 +178,67 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     few = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     tokens = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, "slice int, pack long, head binary, tokens binary, owners binary")
     found = tokens.repartition(min(slices, 10 * few), "slice").sortWithinPartitions("slice").mapInArrow(counted, "pack long, head binary, found binary")
-    return found.repartition(few, "pack").sortWithinPartitions("pack").mapInArrow(listed, "doc_id long, n long, seeds array<long>, " + ", ".join(f"{c} array<long>" for c in names))
+    return found.repartition(few, "pack").sortWithinPartitions("pack").mapInArrow(listed, "doc_id long, n long, alone long, sketch binary, seeds array<long>, " + ", ".join(f"{c} array<long>" for c in names))
 
 
 def _meeting_pairs(rows: DataFrame, percent: int, everyone: bool) -> DataFrame:
-    """Pairs ``a, b`` of nodes that meet on a token and differ in ``component``.
-
-    ``rows`` has token, node, n and component.  Each node is paired with the
-    first one that has the token, or with all if ``everyone``.
+    """Pairs ``a, b`` of nodes that meet on a token, differ in ``component`` and may be similar enough.
+
+    ``rows`` has token, node, n, alone, sketch and component.  Two sketches
+    differ in at most as many bits as their sets differ in shared tokens, so
+    no similar pair is passed over.  With ``everyone``, all nodes are paired
+    that may be similar; else one that has a possible partner already isn't
+    offered to later ones, and each gets one partner per component.  The
+    nodes of a frequent token are split into blocks, and each two blocks meet
+    in a task of their own; without ``everyone``, blocks stay by themselves.
     """
+    blocks = rows.groupBy("token").agg(F.ceil(F.count(F.lit(1)) / BLOCK_NODES).cast("int").alias("blocks")).where("blocks > 1")
+    rows = rows.join(blocks, "token", "left").withColumn("own", F.coalesce(F.pmod(F.xxhash64("node"), "blocks"), F.lit(0)).cast("int"))
+    if everyone:
+        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
+    else:
+        rows = rows.withColumn("other", F.col("own"))
+    rows = rows.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("blocks", "other")
+
+    def meetings(group: list[dict]) -> Iterator[tuple[int, int]]:
+        node, n, alone, component, own = (np.array([r[c] for r in group], np.int64) for c in ("node", "n", "alone", "component", "own"))
+        sketch = np.frombuffer(b"".join(r["sketch"] for r in group), np.uint64).reshape(len(group), -1)
+        across = group[0]["low"] != group[0]["high"]
+        first = np.zeros(len(group), bool)  # nodes that later ones are compared with
+        for k in range(len(group)):
+            before = np.flatnonzero(first[:k])
+            apart = alone[before] + alone[k] + np.bitwise_count(sketch[before] ^ sketch[k]).sum(axis=1, dtype=np.int64)
+            both = n[before] + n[k]
+            near = before[100 * (both - apart) >= percent * (both + apart)]
+            first[k] = everyone or not len(near)
+            near = near[component[near] != component[k]]
+            near = near if everyone else near[np.unique(component[near], return_index=True)[1]]
+            for j in near[own[near] != own[k]] if across else near:
+                yield min(int(node[j]), int(node[k])), max(int(node[j]), int(node[k]))
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token, members, seen = None, [], set()
-        out: list[tuple[int, int]] = []
+        now, group, seen = None, [], set()
+
+        def new_pairs() -> pa.RecordBatch:
+            found = set(meetings(group)) - seen
+            seen.update(found)
+            return pa.record_batch([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
         for batch in batches:
-            for t, node, n, component in zip(*(batch.column(c).to_pylist() for c in ("token", "node", "n", "component")), strict=True):
-                if t != token:
-                    token, members = t, []
-                for other, m, its in members:
-                    if its != component and 100 * m >= percent * n:
-                        pair = (min(node, other), max(node, other))
-                        if pair not in seen:
-                            seen.add(pair)
-                            out.append(pair)
-                # Sorted by size: a first node too small for this one can't match later ones either.
-                if everyone or not members or 100 * members[0][1] < percent * n:
-                    members = [x for x in members if 100 * x[1] >= percent * n]
-                    members.append((node, n, component))
-            if len(seen) > 1_000_000:
-                seen.clear()
-            if out:
-                yield pa.record_batch([pa.array([p[0] for p in out], pa.int64()), pa.array([p[1] for p in out], pa.int64())], ["a", "b"])
-                out = []
+            for r in batch.to_pylist():
+                key = (r["token"], r["low"], r["high"])
+                if key != now:
+                    if len(group) > 1:
+                        yield new_pairs()
+                    now, group = key, []
+                    if len(seen) > 1_000_000:
+                        seen.clear()
+                group.append(r)
+        if len(group) > 1:
+            yield new_pairs()
 
-    return rows.repartition("token").sortWithinPartitions("token", "n", "node").mapInArrow(paired, "a long, b long").distinct()
+    cell = ["token", "low", "high"]
+    return rows.repartition(*cell).sortWithinPartitions(*cell, "n", "node").mapInArrow(paired, "a long, b long").distinct()
 
 
 def verified_links(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
@@ -252,15 +290,16 @@ def near_duplicate_components(docs: DataFrame, width: int = WIDTH, percent: int
     """``doc_id, n_shingles, component_id``: the smallest id reachable over links, the document's own included."""
     nodes = stored(shingle_nodes(docs, width), "shingle-nodes")
     prefixes = stored(shared_prefixes(docs, width, percent, orders).join(nodes.where("doc_id = node").select("doc_id"), "doc_id", "left_semi"), "prefixes")
-    nodes_by = lambda tokens: prefixes.select(F.explode(tokens).alias("token"), F.col("doc_id").alias("node"), "n", F.col("doc_id").alias("component"))
-    links = stored(verified_links(_meeting_pairs(nodes_by("seeds"), percent, everyone=False), docs, prefixes, width, percent, orders), "near-links")
+    nodes_by = lambda tokens: prefixes.select(F.explode(tokens).alias("token"), F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    sized = prefixes.select(F.col("doc_id").alias("node"), "n", "alone", "sketch")
+    links = stored(verified_links(_meeting_pairs(nodes_by("seeds").join(sized, "node"), percent, everyone=False), docs, prefixes, width, percent, orders), "near-links")
     found = stored(connected_components(links), "components")
     # What meets under the first order but is still apart: first with one partner each, which joins
     # most groups, then pair by pair.
     for everyone in (False, True):
         labelled = nodes_by("prefix_1").drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         apart = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
-        pairs = _meeting_pairs(labelled.join(apart, "token", "left_semi"), percent, everyone)
+        pairs = _meeting_pairs(labelled.join(apart, "token", "left_semi").join(sized, "node"), percent, everyone)
         more = stored(verified_links(pairs, docs, prefixes, width, percent, orders), "near-links")
         if not more.isEmpty():
             found = stored(connected_components(_contracted(found, more)), "components")

@@ -42,17 +42,31 @@ def plain_set(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_all_pairs(docs):
-    sets, root = [plain_set(t) for t in TEXTS], list(range(len(TEXTS)))
-    for a, b in itertools.combinations(range(len(TEXTS)), 2):
+def plain_components(texts):
+    sets, root = [plain_set(t) for t in texts], list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((root[a], root[b]))
             root = [low if r == high else r for r in root]
+    return {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root, strict=True))}
+
+
+def test_near_duplicates_equal_all_pairs(docs):
     rows = near_duplicates.near_duplicate_components(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root, strict=True))}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_components(TEXTS)
     assert near_duplicates.near_duplicate_components(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_around_the_threshold_in_small_blocks(spark, monkeypatch):
+    """Copies with so many edits that some reach 80 % and some don't, with their tokens split over blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 7)
+    texts = [edited(LONG, 3 + k % 7) for k in range(70)]
+    rows = near_duplicates.near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    expected = plain_components(texts)
+    assert 1 < len({c for _, c in expected.values()}) < len(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 140)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
