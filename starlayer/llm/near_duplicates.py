@@ -40,7 +40,7 @@ from starlayer.llm.hashing import mixed, shingle_hashes
 
 WIDTH, PERCENT, ORDERS, SEEDS = 5, 80, 3, 4
 PACKED_TOKENS = 400_000  # tokens whose frequencies travel together
-SLICE_BYTES = 24 << 20  # text per slice of the token space
+SLICE_BYTES = 8 << 20  # text per slice of the token space
 PAIRS_PER_TASK = 5_000
 SKETCH_BITS = 1024
 BLOCK_NODES = 4_096  # nodes of one token that are compared in one task
@@ -57,6 +57,12 @@ def _sketch(tokens: np.ndarray) -> bytes:
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch one at a time, so that large binary values aren't all copied at once."""
+    for k in range(batch.num_rows):
+        yield batch.slice(k, 1).to_pylist()[0]
+
+
 def shingle_nodes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``doc_id, n_shingles, node``: documents with equal sets share the smallest of their ids as node."""
 
@@ -90,7 +96,7 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
             order = np.argsort(part, kind="stable")
             ends = np.searchsorted(part[order], np.arange(slices + 1))
             head = np.array([[i, len(s)] for i, s in zip(ids, sets, strict=True)], np.int64).tobytes()
-            for k in range(slices):
+            for k in np.union1d([0], part).tolist():
                 at = order[ends[k] : ends[k + 1]]
                 yield pa.record_batch(
                     [pa.array([k], pa.int32()), pa.array([ids[0]], pa.int64()), pa.array([head if not k else b""], pa.binary()), pa.array([tokens[at].astype("<u4").tobytes()], pa.binary()), pa.array([owner[at].astype("<u4").tobytes()], pa.binary())],
@@ -128,7 +134,7 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                 yield pa.record_batch([pa.array([r["pack"]], pa.int64()), pa.array([r["head"]], pa.binary()), pa.array([found.tobytes()], pa.binary())], ["pack", "head", "found"])
 
         for batch in batches:
-            for r in batch.to_pylist():
+            for r in _records(batch):
                 if r["slice"] != now and rows:
                     yield from answers()
                     rows = []
@@ -166,7 +172,7 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
             return pa.record_batch([pa.array(v, t) for v, t in zip(out.values(), kinds, strict=True)], list(out))
 
         for batch in batches:
-            for r in batch.to_pylist():
+            for r in _records(batch):
                 if r["pack"] != now and rows:
                     yield prefixes()
                     rows = []
