@@ -80,11 +80,11 @@ def order_count(fact: DataFrame) -> DataFrame:
 
 
 def product_count(products: DataFrame) -> DataFrame:
-    return products.agg(F.count("product_key").alias("total_products"))
+    return products.agg(F.count(F.lit(1)).alias("total_products"))
 
 
 def customer_count(customers: DataFrame) -> DataFrame:
-    return customers.agg(F.count("customer_key").alias("total_customers"))
+    return customers.agg(F.count(F.lit(1)).alias("total_customers"))
 
 
 def distinct_customer_count(customers: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ Every row carries ``dwh_create_date``, the load time of the run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -125,6 +126,20 @@ def silver_table(name: str, bronze: DataFrame, as_of: date, load_ts: datetime) -
     raise KeyError(name)
 
 
-def silver_layer(bronze: dict[str, DataFrame], as_of: date, load_ts: datetime) -> dict[str, DataFrame]:
-    """The silver tables of the given bronze feeds, keyed by feed name.  None reads another."""
-    return {name: silver_table(name, df, as_of, load_ts) for name, df in bronze.items()}
+class SilverLayer(Mapping):
+    """The silver tables of the given bronze feeds, keyed by feed name; each is built on first use."""
+
+    def __init__(self, bronze: Mapping[str, DataFrame], as_of: date, load_ts: datetime):
+        self._bronze, self._as_of, self._load_ts = bronze, as_of, load_ts
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = silver_table(name, self._bronze[name], self._as_of, self._load_ts)
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._bronze)
+
+    def __len__(self) -> int:
+        return len(self._bronze)

@@ -23,7 +23,7 @@ from starlayer.operators.bronze import accepted_rows, bronze_rejects
 from starlayer.operators.gold import dim_customers, dim_products, fact_sales
 from starlayer.operators.merge import RAW_CUSTOMER_COLUMNS, customers_from_revisions, merge_customer_revisions
 from starlayer.operators.reports import report_customers
-from starlayer.operators.silver import silver_layer, clean_sales_columns
+from starlayer.operators.silver import SilverLayer, clean_sales_columns
 from starlayer.operators.keys import ensure_checkpoint_dir
 from starlayer.plans.build import resolve_as_of
 from starlayer.sources.feeds import FEED_NAMES, read_feed, read_feeds
@@ -102,7 +102,7 @@ def _bronze_step(run: _Run, feeds: dict[str, DataFrame]) -> list[tuple[str, int,
 
 
 def _silver_step(run: _Run, bronze: dict[str, DataFrame], as_of: date) -> list[tuple[str, int, int]]:
-    silver = silver_layer(bronze, as_of, run.load_ts)
+    silver = SilverLayer(bronze, as_of, run.load_ts)
     counts = []
     for name in FEED_NAMES:
         out = run.write("silver", name, lambda name=name: silver[name])
@@ -183,6 +183,19 @@ def refresh(wh: Warehouse, feeds_dir: str, as_of: date | None = None, run_id: st
     return wh.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
+def publish_table(wh: Warehouse, layer: str, name: str, table: DataFrame, table_type: str = "BASE TABLE") -> DataFrame:
+    """Store one table, publish it beside all others of the warehouse, and return the stored rows."""
+    base, run_id = wh.latest_commit(), new_run_id()
+    entry = wh.write_table(run_id, layer, name, table, table_type)
+    replaced = {(layer, name)}
+    if replaced == {("silver", "crm_cust_info")}:
+        replaced.add(REVISIONS)  # they belong to the customers they were merged into
+    wh.commit_entries(run_id, [e for e in wh.snapshot(base) if (e.layer, e.table_name) not in replaced] + [entry], base)
+    if layer == "gold":
+        wh.publish_views("gold")
+    return read_entry(wh.spark, entry)
+
+
 def inventory(wh: Warehouse) -> DataFrame:
     """Every published table and view with its row count, counted from the stored data."""
     parts = [
@@ -265,7 +278,7 @@ def refresh_dimensions(wh: Warehouse, feeds_dir: str, as_of: date | None = None)
     feeds = {name: read_feed(wh.spark, feeds_dir, name) for name in DIMENSION_FEEDS}
     for name in DIMENSION_FEEDS:
         run.write("bronze", name, lambda raw=feeds[name]: accepted_rows(raw))
-    silver_new = silver_layer(run.tables("bronze"), as_of, run.load_ts)
+    silver_new = SilverLayer(run.tables("bronze"), as_of, run.load_ts)
     for name in DIMENSION_FEEDS:
         run.write("silver", name, lambda name=name: silver_new[name])
     silver = run.tables("silver")

@@ -1,8 +1,8 @@
-"""Named queries over a folder of raw feeds.
+"""Named queries over a folder of raw feeds or a published warehouse.
 
-Each function takes a Spark session and the folder holding the six feeds,
-builds the layers it needs (see ``WarehouseBuild``) and returns the query's
-DataFrame.  ``as_of`` (default today) is the reference date for ages,
+Each function takes a Spark session and a folder.  If it holds the six raw
+feeds, the layers that the query needs are built from them; if it holds a
+published warehouse, the stored layers are read.  ``as_of`` (default today) is the reference date for ages,
 recency and future-birthdate checks.
 """
 
@@ -18,109 +18,121 @@ from starlayer.operators import quality as Q
 from starlayer.operators import reports as R
 from starlayer.operators import trends as T
 from starlayer.operators.bronze import bronze_rejects as _bronze_rejects
-from starlayer.plans.build import WarehouseBuild
+from starlayer.plans.build import PublishedWarehouse, WarehouseBuild
+from starlayer.plans.jobs import REJECTS_TABLE, open_warehouse, publish_table
+from starlayer.sources.feeds import read_feeds
+from starlayer.sources.warehouse import Warehouse
 
 
-def _build(spark: SparkSession, feeds_dir: str, as_of: date | None = None) -> WarehouseBuild:
-    return WarehouseBuild.from_folder(spark, feeds_dir, as_of)
+def _build(spark: SparkSession, feeds_dir: str, as_of: date | None = None) -> WarehouseBuild | PublishedWarehouse:
+    wh = Warehouse(spark, feeds_dir)
+    return PublishedWarehouse(wh, as_of) if wh.latest_commit() else WarehouseBuild.from_folder(spark, feeds_dir, as_of)
 
 
-# -- bronze ---------------------------------------------------------------------
-def bronze_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+# -- stored tables: built from raw feeds, written to a warehouse and read back ---------
+def bronze_rejects(spark: SparkSession, feeds_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Every over-long raw text value, with its feed and column."""
-    return _bronze_rejects(_build(spark, feeds_dir).feeds)
+    return publish_table(open_warehouse(spark, warehouse_root), "quarantine", REJECTS_TABLE, _bronze_rejects(read_feeds(spark, feeds_dir)))
 
 
-# -- silver tables ----------------------------------------------------------------
-def silver_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _build(spark, feeds_dir).silver["crm_cust_info"]
+def silver_customers(spark: SparkSession, feeds_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """The newest revision of each customer."""
+    return publish_table(open_warehouse(spark, warehouse_root), "silver", "crm_cust_info", _build(spark, feeds_dir).silver["crm_cust_info"])
 
 
-def silver_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _build(spark, feeds_dir).silver["crm_prd_info"]
+def silver_products(spark: SparkSession, feeds_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Product versions with validity ranges."""
+    return publish_table(open_warehouse(spark, warehouse_root), "silver", "crm_prd_info", _build(spark, feeds_dir).silver["crm_prd_info"])
 
 
-def silver_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _build(spark, feeds_dir).silver["crm_sales_details"]
+def silver_sales(spark: SparkSession, feeds_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Sales lines with typed dates and repaired amounts."""
+    return publish_table(open_warehouse(spark, warehouse_root), "silver", "crm_sales_details", _build(spark, feeds_dir).silver["crm_sales_details"])
 
 
-def silver_demographics(spark: SparkSession, feeds_dir: str, as_of: date | None = None) -> DataFrame:
-    return _build(spark, feeds_dir, as_of).silver["erp_cust_az12"]
+def silver_demographics(spark: SparkSession, feeds_dir: str, as_of: date | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """Birthdates and genders by customer number."""
+    return publish_table(open_warehouse(spark, warehouse_root), "silver", "erp_cust_az12", _build(spark, feeds_dir, as_of).silver["erp_cust_az12"])
 
 
-def silver_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _build(spark, feeds_dir).silver["erp_loc_a101"]
+def silver_locations(spark: SparkSession, feeds_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Countries by customer number."""
+    return publish_table(open_warehouse(spark, warehouse_root), "silver", "erp_loc_a101", _build(spark, feeds_dir).silver["erp_loc_a101"])
 
 
-def silver_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _build(spark, feeds_dir).silver["erp_px_cat_g1v2"]
+def silver_categories(spark: SparkSession, feeds_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """The category lookup."""
+    return publish_table(open_warehouse(spark, warehouse_root), "silver", "erp_px_cat_g1v2", _build(spark, feeds_dir).silver["erp_px_cat_g1v2"])
 
 
-# -- gold -------------------------------------------------------------------------
-def dim_customers(spark: SparkSession, feeds_dir: str, as_of: date | None = None) -> DataFrame:
-    return _build(spark, feeds_dir, as_of).gold.dim_customers
+def dim_customers(spark: SparkSession, feeds_dir: str, as_of: date | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """The customer dimension."""
+    return publish_table(open_warehouse(spark, warehouse_root), "gold", "dim_customers", _build(spark, feeds_dir, as_of).gold.dim_customers, "VIEW")
 
 
-def dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _build(spark, feeds_dir).gold.dim_products
+def dim_products(spark: SparkSession, feeds_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """The product dimension."""
+    return publish_table(open_warehouse(spark, warehouse_root), "gold", "dim_products", _build(spark, feeds_dir).gold.dim_products, "VIEW")
 
 
-def fact_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _build(spark, feeds_dir).gold.fact_sales
+def fact_sales(spark: SparkSession, feeds_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """The sales fact."""
+    return publish_table(open_warehouse(spark, warehouse_root), "gold", "fact_sales", _build(spark, feeds_dir).gold.fact_sales, "VIEW")
 
 
-def report_customers(spark: SparkSession, feeds_dir: str, as_of: date | None = None) -> DataFrame:
-    return _build(spark, feeds_dir, as_of).report_customers
+def report_customers(spark: SparkSession, feeds_dir: str, as_of: date | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """The customer report, also registered as a view under its name."""
+    return publish_table(open_warehouse(spark, warehouse_root), "gold", "report_customers", _build(spark, feeds_dir, as_of).report_customers, "VIEW")
 
 
 # -- exploration ------------------------------------------------------------------
 def distinct_countries(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.distinct_countries(_build(spark, feeds_dir).gold.dim_customers)
+    return E.distinct_countries(_build(spark, feeds_dir).gold.customer_rows)
 
 
 def distinct_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.distinct_categories(_build(spark, feeds_dir).gold.dim_products)
+    return E.distinct_categories(_build(spark, feeds_dir).gold.product_rows)
 
 
 def product_hierarchy(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.product_hierarchy(_build(spark, feeds_dir).gold.dim_products)
+    return E.product_hierarchy(_build(spark, feeds_dir).gold.product_rows)
 
 
 def order_date_range(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.order_date_range(_build(spark, feeds_dir).gold.fact_sales)
+    return E.order_date_range(_build(spark, feeds_dir).gold.order_lines)
 
 
 def customer_age_range(spark: SparkSession, feeds_dir: str, as_of: date | None = None) -> DataFrame:
     b = _build(spark, feeds_dir, as_of)
-    return E.customer_age_range(b.gold.dim_customers, b.as_of)
+    return E.customer_age_range(b.gold.customer_rows, b.as_of)
 
 
 def total_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.total_sales(_build(spark, feeds_dir).gold.fact_sales)
+    return E.total_sales(_build(spark, feeds_dir).gold.sales_rows)
 
 
 def total_quantity(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.total_quantity(_build(spark, feeds_dir).gold.fact_sales)
+    return E.total_quantity(_build(spark, feeds_dir).gold.sales_rows)
 
 
 def avg_price(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.avg_price(_build(spark, feeds_dir).gold.fact_sales)
+    return E.avg_price(_build(spark, feeds_dir).gold.sales_rows)
 
 
 def order_line_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.order_line_count(_build(spark, feeds_dir).gold.fact_sales)
+    return E.order_line_count(_build(spark, feeds_dir).gold.sales_rows)
 
 
 def order_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.order_count(_build(spark, feeds_dir).gold.fact_sales)
+    return E.order_count(_build(spark, feeds_dir).gold.order_lines)
 
 
 def product_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.product_count(_build(spark, feeds_dir).gold.dim_products)
+    return E.product_count(_build(spark, feeds_dir).gold.product_rows)
 
 
 def customer_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.customer_count(_build(spark, feeds_dir).gold.dim_customers)
+    return E.customer_count(_build(spark, feeds_dir).gold.customer_rows)
 
 
 def distinct_customer_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -132,19 +144,19 @@ def distinct_ordering_customers(spark: SparkSession, feeds_dir: str) -> DataFram
 
 
 def customers_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.customers_by_country(_build(spark, feeds_dir).gold.dim_customers)
+    return E.customers_by_country(_build(spark, feeds_dir).gold.customer_rows)
 
 
 def customers_by_gender(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.customers_by_gender(_build(spark, feeds_dir).gold.dim_customers)
+    return E.customers_by_gender(_build(spark, feeds_dir).gold.customer_rows)
 
 
 def products_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.products_by_category(_build(spark, feeds_dir).gold.dim_products)
+    return E.products_by_category(_build(spark, feeds_dir).gold.product_rows)
 
 
 def avg_cost_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.avg_cost_by_category(_build(spark, feeds_dir).gold.dim_products)
+    return E.avg_cost_by_category(_build(spark, feeds_dir).gold.product_rows)
 
 
 def revenue_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -163,7 +175,7 @@ def items_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return E.kpi_summary(_build(spark, feeds_dir).gold.fact_sales)
+    return E.kpi_summary(_build(spark, feeds_dir).gold.sales_rows)
 
 
 # -- rankings ---------------------------------------------------------------------
@@ -229,7 +241,7 @@ def category_share(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # -- segments and reports -----------------------------------------------------------
 def product_cost_bands(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return R.product_cost_bands(_build(spark, feeds_dir).gold.dim_products)
+    return R.product_cost_bands(_build(spark, feeds_dir).gold.product_rows)
 
 
 def customer_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -317,7 +329,7 @@ def column_profile(spark: SparkSession, feeds_dir: str, as_of: date | None = Non
 
 # -- estimates --------------------------------------------------------------------
 def approx_order_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return A.approx_order_count(_build(spark, feeds_dir).gold.fact_sales)
+    return A.approx_order_count(_build(spark, feeds_dir).gold.order_lines)
 
 
 def approx_monthly_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -330,4 +342,4 @@ def customer_cohorts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def shipping_lead_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return T.shipping_lead_times(_build(spark, feeds_dir).gold.fact_sales)
+    return T.shipping_lead_times(_build(spark, feeds_dir).gold.sales_rows)
