@@ -96,7 +96,7 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
             order = np.argsort(part, kind="stable")
             ends = np.searchsorted(part[order], np.arange(slices + 1))
             head = np.array([[i, len(s)] for i, s in zip(ids, sets, strict=True)], np.int64).tobytes()
-            for k in np.union1d([0], part).tolist():
+            for k in np.unique(np.append(part, np.uint64(0))).tolist():
                 at = order[ends[k] : ends[k + 1]]
                 yield pa.record_batch(
                     [pa.array([k], pa.int32()), pa.array([ids[0]], pa.int64()), pa.array([head if not k else b""], pa.binary()), pa.array([tokens[at].astype("<u4").tobytes()], pa.binary()), pa.array([owner[at].astype("<u4").tobytes()], pa.binary())],
