@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ MOST_ITEMS = 200_000
 DIMENSIONS, SPARE, PASSAGE = 64, 16, 64
 COVERED, COSINE = 0.7, 0.55
 COPIED, REWORDED, ANSWER_WORDS = 0.8, 0.6, 5
+GROUP_WORDS = 16_384  # texts are searched together up to so many words
 _MARKS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
 
@@ -53,12 +55,56 @@ class LatentItems:
     terms: dict[bytes, int]
     vectors: np.ndarray
     by_length: dict[int, tuple[list[int], np.ndarray]]
-    items: list[tuple[int, list[bytes]]]
+    items: list[tuple[int, list[int]]]
 
 
 def _window_length(words: int) -> int:
-    """Items share window lengths in steps of a third, so that few lengths serve all."""
-    return max(4, round(1.34 ** round(np.log(max(words, 1)) / np.log(1.34))))
+    """Items share window lengths in steps of a third, so that few lengths serve all; each is a multiple of four."""
+    return 4 * max(1, round(1.34 ** round(np.log(max(words, 1)) / np.log(1.34)) / 4))
+
+
+def _numbered(texts: pa.Array, terms: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups of texts with words: their places in ``texts``, their lengths, and the term numbers of all their words."""
+    places, parts, held = [], [], 0
+    for k, text in enumerate(texts):
+        words = words_of(text.as_py())
+        if words:
+            places.append(k)
+            parts.append(np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words)))
+            held += len(words)
+        if held >= GROUP_WORDS:
+            yield np.array(places), np.array([len(p) for p in parts]), np.concatenate(parts)
+            places, parts, held = [], [], 0
+    if places:
+        yield np.array(places), np.array([len(p) for p in parts]), np.concatenate(parts)
+
+
+def _add_passages(gram: np.ndarray, often: np.ndarray, lengths: np.ndarray, at: np.ndarray, seed: np.ndarray) -> int:
+    """Add a group's passages to the term counts and to the Gram matrix times ``seed``; returns their number."""
+    passages = -(-lengths // PASSAGE)
+    word = np.arange(len(at)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    passage = np.repeat(np.cumsum(passages) - passages, lengths) + word // PASSAGE
+    known = at >= 0
+    # Equal (term, passage) keys are neighbours once sorted: their number is the term's frequency.
+    count = int(passages.sum())
+    keys = np.sort(at[known].astype(np.int64) * count + passage[known])
+    if not len(keys):
+        return count
+    edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    times = np.sqrt(np.diff(np.append(edge, len(keys)))).astype(np.float32)[:, None]
+    term, passage = np.divmod(keys[edge], count)
+    heads = np.flatnonzero(np.concatenate([[True], term[1:] != term[:-1]]))
+    often[term[heads]] += np.diff(np.append(heads, len(term)))
+    by_passage = np.argsort(passage, kind="stable")
+    rows = seed.take(term[by_passage], axis=0)
+    rows *= times[by_passage]
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(passage[by_passage]) != 0]))
+    seen = np.zeros((count, seed.shape[1]), np.float32)
+    seen[passage[by_passage][starts]] = np.add.reduceat(rows, starts)
+    seen.take(passage, axis=0, out=rows)
+    rows *= times
+    gram[term[heads]] += np.add.reduceat(rows, heads)
+    return count
 
 
 def _sketch_passages(docs: DataFrame, terms: dict[bytes, int], seed: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
@@ -68,29 +114,9 @@ def _sketch_passages(docs: DataFrame, terms: dict[bytes, int], seed: np.ndarray)
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, seed = shared.value
         count, often, gram = 0, np.zeros(len(terms)), np.zeros(seed.shape)
-        width = len(terms)
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                keys = []
-                for text in batch.column("text").slice(first, 200):
-                    at = np.array([terms.get(w, -1) for w in words_of(text.as_py())], np.int64)
-                    place = np.flatnonzero(at >= 0)
-                    keys.append((count + place // PASSAGE) * width + at[place])
-                    count += -(-len(at) // PASSAGE)
-                # Equal (passage, term) keys are neighbours once sorted: their number is the term's frequency.
-                keys = np.sort(np.concatenate(keys)) if keys else np.zeros(0, np.int64)
-                if not len(keys):
-                    continue
-                edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-                times = np.sqrt(np.diff(np.append(edge, len(keys)))).astype(np.float32)
-                passage, term = np.divmod(keys[edge], width)
-                often += np.bincount(term, minlength=width)
-                start = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]]))
-                seen = np.add.reduceat(seed[term] * times[:, None], start)
-                parts = np.repeat(seen, np.diff(np.append(start, len(passage))), axis=0) * times[:, None]
-                order = np.argsort(term, kind="stable")
-                heads = np.flatnonzero(np.concatenate([[True], np.diff(term[order]) != 0]))
-                gram[term[order][heads]] += np.add.reduceat(parts[order], heads)
+            for _, lengths, at in _numbered(batch.column("text"), terms):
+                count += _add_passages(gram, often, lengths, at, seed)
         some = np.flatnonzero(often)
         rows = pa.FixedSizeListArray.from_arrays(pa.array(gram[some].ravel()), seed.shape[1]).cast(pa.list_(pa.float64()))
         yield pa.record_batch([pa.array([*some, -1], pa.int64()), pa.array([*often[some], count], pa.float64()), pa.concat_arrays([rows, pa.array([None], rows.type)])], ["term", "often", "gram"])
@@ -110,8 +136,9 @@ def latent_items(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENS
     rows = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null").orderBy("item_id", "text").limit(MOST_ITEMS + 1).collect()
     if len(rows) > MOST_ITEMS:
         raise ValueError(f"more than {MOST_ITEMS} benchmark items: search them in parts")
-    items = [(r["item_id"], w) for r in rows if (w := words_of(r["text"]))]
-    terms = {w: k for k, w in enumerate(dict.fromkeys(w for _, ws in items for w in ws))}
+    worded = [(r["item_id"], w) for r in rows if (w := words_of(r["text"]))]
+    terms = {w: k for k, w in enumerate(dict.fromkeys(w for _, ws in worded for w in ws))}
+    items = [(item_id, [terms[w] for w in ws]) for item_id, ws in worded]
     if not terms:
         return LatentItems({}, np.zeros((0, 1)), {}, [])
     size = min(dimensions + SPARE, len(terms))
@@ -131,13 +158,13 @@ def latent_items(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENS
     for k, (_, words) in enumerate(items):
         by_length.setdefault(_window_length(len(words)), []).append(k)
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-9)
-    placed = {n: (ks, unit(np.stack([vectors[[terms[w] for w in items[k][1]]].sum(0) for k in ks]))) for n, ks in by_length.items()}
+    placed = {n: (ks, unit(np.stack([vectors[items[k][1]].sum(0) for k in ks]))) for n, ks in by_length.items()}
     return LatentItems(terms, vectors, placed, items)
 
 
-def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
+def common_subsequence(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence, by bit-parallel rows."""
-    where: dict[bytes, int] = {}
+    where: dict[int, int] = {}
     for k, word in enumerate(a):
         where[word] = where.get(word, 0) | 1 << k
     full = row = (1 << len(a)) - 1
@@ -147,39 +174,71 @@ def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - row.bit_count()
 
 
-def leaks_in(text: str | None, latent: LatentItems) -> list[tuple[int, int, float, float]]:
-    """(item_id, first word, cosine, share of the item's words in order) of every item found in a text."""
-    words = words_of(text)
-    if not words or not latent.items:
-        return []
-    at = np.array([latent.terms.get(w, -1) for w in words], np.int64)
-    covered = np.concatenate([[0], np.cumsum(at >= 0)])
-    best: dict[int, tuple[int, int, float, float]] = {}
-    for length, (numbers, items) in latent.by_length.items():
-        n = min(length, len(words))
-        starts = np.arange(0, len(words) - n + max(length // 4, 1), max(length // 4, 1)).clip(max=len(words) - n)
-        starts = starts[covered[starts + n] - covered[starts] >= COVERED * length]
-        for some in np.array_split(starts, len(starts) // 2000 + 1):
-            if not len(some):
-                continue
-            inside = at[some[:, None] + np.arange(n)]
-            view = latent.vectors[inside].sum(1)
-            view /= np.maximum(np.linalg.norm(view, axis=1, keepdims=True), 1e-9)
-            near = view @ items.T
-            for i, j in zip(*np.nonzero(near >= COSINE), strict=True):
-                item_id, wanted = latent.items[numbers[j]]
-                margin = len(wanted) // 2 + 2
-                place = words[max(some[i] - margin, 0) : some[i] + n + margin]
-                present = set(place)
-                if sum(w in present for w in wanted) < REWORDED * len(wanted):
+def _holds(words: list[int], run: list[int]) -> bool:
+    return any(words[k : k + len(run)] == run for k in range(len(words) - len(run) + 1))
+
+
+def _near_windows(at: np.ndarray, lengths: np.ndarray, window: int, items: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    """(text, first word, item, cosine) where a window of a group's texts is close to an item.
+
+    Texts are cut into blocks of a quarter window, whose vectors are summed
+    once; each four neighbouring blocks are a window.
+    """
+    step = window // 4
+    blocks = np.maximum(-(-lengths // step), 4)
+    first = np.cumsum(blocks) - blocks
+    grid = np.full(int(blocks.sum()) * step, -1, np.int32)
+    grid[np.arange(len(at)) + np.repeat(first * step - (np.cumsum(lengths) - lengths), lengths)] = at
+    grid = grid.reshape(-1, step)
+    covered = np.concatenate([[0], np.cumsum((grid >= 0).sum(1))])
+    full = np.zeros(len(grid), bool)
+    full[:-3] = covered[4:] - covered[:-4] >= COVERED * window
+    for back in (1, 2, 3):  # a window that starts here would run into the next text
+        full[first + blocks - back] = False
+    starts = np.flatnonzero(full)
+    for some in np.array_split(starts, len(starts) * len(items) // 4_000_000 + 1):
+        if not len(some):
+            continue
+        used, place = np.unique(some[:, None] + np.arange(4), return_inverse=True)
+        sums = vectors.take(grid[used, 0], axis=0)
+        for k in range(1, step):
+            sums += vectors.take(grid[used, k], axis=0)
+        place = place.reshape(-1, 4)
+        view = sums[place[:, 0]] + sums[place[:, 1]] + sums[place[:, 2]] + sums[place[:, 3]]
+        view /= np.maximum(np.sqrt(np.einsum("ij,ij->i", view, view)), 1e-9)[:, None]
+        near = view @ items.T
+        i, j = np.nonzero(near >= COSINE)
+        text = np.searchsorted(first, some[i], "right") - 1
+        yield from zip(text.tolist(), ((some[i] - first[text]) * step).tolist(), j.tolist(), near[i, j].tolist(), strict=True)
+
+
+def leaks_in(texts: pa.Array, latent: LatentItems) -> list[list[tuple[int, int, float, float]]]:
+    """Per text, (item_id, first word, cosine, share of the item's words in order) of every item found in it."""
+    found: list[list[tuple[int, int, float, float]]] = [[] for _ in texts]
+    if not latent.items:
+        return found
+    for places, lengths, at in _numbered(texts, latent.terms):
+        begins = np.cumsum(lengths) - lengths
+        best: dict[tuple[int, int], tuple[int, int, float, float]] = {}
+        for window, (numbers, vectors) in latent.by_length.items():
+            distinct = [set(latent.items[k][1]) for k in numbers]
+            here = None
+            for text, start, item, cosine in _near_windows(at, lengths, window, vectors, latent.vectors):
+                item_id, wanted = latent.items[numbers[item]]
+                if here != (text, start):
+                    here, margin = (text, start), window // 2 + 2
+                    place = at[begins[text] + max(start - margin, 0) : begins[text] + min(start + window + margin, lengths[text])].tolist()
+                    present = set(place)
+                if len(distinct[item] & present) + len(wanted) - len(distinct[item]) < REWORDED * len(wanted):
                     continue  # no subsequence can be long enough
                 share = common_subsequence(wanted, place) / len(wanted)
-                if share < REWORDED or share <= best.get(numbers[j], (0, 0, 0, 0.0))[3]:
+                if share < REWORDED or share <= best.get((text, numbers[item]), (0, 0, 0, 0.0))[3]:
                     continue
-                answer = wanted[-ANSWER_WORDS:]
-                if share >= COPIED or b" ".join(answer) in b" ".join(place):
-                    best[numbers[j]] = (item_id, int(some[i]), float(near[i, j]), share)
-    return sorted(best.values())
+                if share >= COPIED or _holds(place, wanted[-ANSWER_WORDS:]):
+                    best[text, numbers[item]] = (item_id, start, cosine, share)
+        for (text, _), leak in best.items():
+            found[places[text]].append(leak)
+    return [sorted(leaks) for leaks in found]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -189,7 +248,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         for batch in batches:
-            rows = [(doc_id, *leak) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True) for leak in leaks_in(text.as_py(), shared.value)]
+            rows = [(doc_id, *leak) for doc_id, leaks in zip(batch.column("doc_id").to_pylist(), leaks_in(batch.column("text"), shared.value), strict=True) for leak in leaks]
             yield pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["doc_id", "item_id", "first_word", "cosine", "common_share"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(found, "doc_id long, item_id long, first_word long, cosine double, common_share double")
@@ -201,7 +260,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([not leaks_in(t.as_py(), shared.value) for t in batch.column("text")], pa.bool_()))
+            yield batch.filter(pa.array([not leaks for leaks in leaks_in(batch.column("text"), shared.value)], pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)
 
