@@ -16,7 +16,8 @@ The steps:
    them, which bounds how similar two sets can be.  Where documents have a
    seed in common, each is paired with one of them, not with all: linked
    documents form one component either way.
-4. Pairs that meet under every order are compared on whole texts.
+4. Pairs that meet under every order are compared in full.  What two sets
+   have in common is among their shared tokens, so these travel, not texts.
 5. Documents that meet under the first order but are still in different
    components are paired in full, so no link is lost.
 
@@ -44,7 +45,6 @@ SLICE_BYTES = 8 << 20  # text per slice of the token space
 PAIRS_PER_TASK = 5_000
 SKETCH_BITS = 1024
 BLOCK_NODES = 4_096  # nodes of one token that are compared in one task
-SMALL_IDS = 2_000_000  # ids that may be broadcast
 
 
 def _set_of(text: str | None, width: int) -> np.ndarray:
@@ -78,10 +78,12 @@ def shingle_nodes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
-    """``doc_id, n, alone, sketch, seeds, prefix_1 ... prefix_k`` of the documents that may have a partner.
+    """``doc_id, n, alone, sketch, seeds, prefix, tokens, marks`` of the documents that may have a partner.
 
-    A prefix holds the document's shared tokens among its first ones under an
-    order; tokens of one document alone, counted in ``alone``, come first in every order.
+    ``tokens`` packs the document's shared tokens in rising order, and
+    ``marks`` a byte for each: bit k tells whether it is among the document's
+    first tokens under order k.  ``prefix`` lists those of the first order.
+    Tokens of one document alone, counted in ``alone``, come first in every order.
     """
     spark = docs.sparkSession
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -143,8 +145,6 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
         if rows:
             yield from answers()
 
-    names = [f"prefix_{k + 1}" for k in range(orders)]
-
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, rows = None, []
 
@@ -154,7 +154,7 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
             order = np.argsort(owner, kind="stable")
             owner, token, times = owner[order], token[order], times[order]
             ends = np.searchsorted(owner, np.arange(len(ids) + 1))
-            out = {c: [] for c in ("doc_id", "n", "alone", "sketch", "seeds", *names)}
+            out = {c: [] for c in ("doc_id", "n", "alone", "sketch", "seeds", "prefix", "tokens", "marks")}
             for k, (doc_id, n) in enumerate(zip(ids.tolist(), sizes.tolist(), strict=True)):
                 own, often = token[ends[k] : ends[k + 1]], times[ends[k] : ends[k + 1]]
                 # A partner shares at least percent of the set; the prefix is one longer than what may be missing.
@@ -166,9 +166,14 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                 out["alone"].append(n - len(own))
                 out["sketch"].append(_sketch(own))
                 out["seeds"].append([int(mixed(own.view(np.uint64), 101 + j).min().view(np.int64)) for j in range(SEEDS)])
-                for j, name in enumerate(names):
-                    out[name].append(own[np.lexsort((mixed(own.view(np.uint64), j + 1), often))[:length]])
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * (orders + 1)]
+                marks = np.zeros(len(own), np.uint8)
+                for j in range(orders):
+                    marks[np.lexsort((mixed(own.view(np.uint64), j + 1), often))[:length]] |= 1 << j
+                rising = np.argsort(own)
+                out["prefix"].append(own[marks & 1 > 0])
+                out["tokens"].append(own[rising].tobytes())
+                out["marks"].append(marks[rising].tobytes())
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
             return pa.record_batch([pa.array(v, t) for v, t in zip(out.values(), kinds, strict=True)], list(out))
 
         for batch in batches:
@@ -184,7 +189,7 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     few = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     tokens = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, "slice int, pack long, head binary, tokens binary, owners binary")
     found = tokens.repartition(min(slices, 10 * few), "slice").sortWithinPartitions("slice").mapInArrow(counted, "pack long, head binary, found binary")
-    return found.repartition(few, "pack").sortWithinPartitions("pack").mapInArrow(listed, "doc_id long, n long, alone long, sketch binary, seeds array<long>, " + ", ".join(f"{c} array<long>" for c in names))
+    return found.repartition(few, "pack").sortWithinPartitions("pack").mapInArrow(listed, "doc_id long, n long, alone long, sketch binary, seeds array<long>, prefix array<long>, tokens binary, marks binary")
 
 
 def _meeting_pairs(rows: DataFrame, percent: int, everyone: bool) -> DataFrame:
@@ -247,38 +252,36 @@ def _meeting_pairs(rows: DataFrame, percent: int, everyone: bool) -> DataFrame:
     return rows.repartition(*cell).sortWithinPartitions(*cell, "n", "node").mapInArrow(paired, "a long, b long").distinct()
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
+def verified_links(pairs: DataFrame, prefixes: DataFrame, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
     """The ``pairs`` (a, b) that meet under every order and whose sets are similar enough.
 
-    Texts travel to their pair's first document; one with many partners is
-    sent to several tasks, each with a part of them.
+    Shared tokens travel to their pair's first document; one with many
+    partners is sent to several tasks, each with a part of them.
     """
     pairs = stored(pairs, "candidate-pairs")
-    filters = [f"prefix_{k + 1}" for k in range(orders)]
     parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PAIRS_PER_TASK).cast("int").alias("parts"))
     heads = parts.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     members = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part"))
     wanted = stored(heads.unionByName(members), "pair-members")
-    texts = docs.select(F.col("doc_id").cast("long").alias("b"), "text")
-    sides = wanted.join(prefixes.select(F.col("doc_id").alias("b"), *filters), "b")
-    sides = texts.join(F.broadcast(sides) if wanted.count() * orders <= SMALL_IDS // 20 else sides, "b")
+    sides = prefixes.select(F.col("doc_id").alias("b"), "n", "tokens", "marks").join(wanted, "b")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, first, own, out = None, None, [], []
+        now, size, first, first_marks = None, 0, np.zeros(0, np.int64), np.zeros(0, np.uint8)
         for batch in batches:
-            for r in batch.to_pylist():
+            out = []
+            for r in _records(batch):
+                tokens, marks = np.frombuffer(r["tokens"], np.int64), np.frombuffer(r["marks"], np.uint8)
                 if r["a"] == r["b"]:
-                    now, first, own = r["a"], _set_of(r["text"], width), [set(r[c]) for c in filters]
+                    now, size, first, first_marks = r["a"], r["n"], tokens, marks
                     continue
-                if now != r["a"] or any(f.isdisjoint(r[c]) for f, c in zip(own, filters, strict=True)):
+                if now != r["a"]:
                     continue
-                second = _set_of(r["text"], width)
-                common = len(np.intersect1d(first, second, assume_unique=True))
-                if 100 * common >= percent * (len(first) + len(second) - common):
+                _, here, there = np.intersect1d(first, tokens, assume_unique=True, return_indices=True)
+                if np.bitwise_or.reduce(first_marks[here] & marks[there], initial=0) != (1 << orders) - 1:
+                    continue  # no prefix token in common under one of the orders
+                if 100 * len(here) >= percent * (size + r["n"] - len(here)):
                     out.append((r["a"], r["b"]))
-            if out:
-                yield pa.record_batch([pa.array([p[0] for p in out], pa.int64()), pa.array([p[1] for p in out], pa.int64())], ["a", "b"])
-                out = []
+            yield pa.record_batch([pa.array([p[k] for p in out], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     ordered = sides.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
     return ordered.mapInArrow(compared, "a long, b long")
@@ -298,15 +301,15 @@ def near_duplicate_components(docs: DataFrame, width: int = WIDTH, percent: int
     prefixes = stored(shared_prefixes(docs, width, percent, orders).join(nodes.where("doc_id = node").select("doc_id"), "doc_id", "left_semi"), "prefixes")
     nodes_by = lambda tokens: prefixes.select(F.explode(tokens).alias("token"), F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     sized = prefixes.select(F.col("doc_id").alias("node"), "n", "alone", "sketch")
-    links = stored(verified_links(_meeting_pairs(nodes_by("seeds").join(sized, "node"), percent, everyone=False), docs, prefixes, width, percent, orders), "near-links")
+    links = stored(verified_links(_meeting_pairs(nodes_by("seeds").join(sized, "node"), percent, everyone=False), prefixes, percent, orders), "near-links")
     found = stored(connected_components(links), "components")
     # What meets under the first order but is still apart: first with one partner each, which joins
     # most groups, then pair by pair.
     for everyone in (False, True):
-        labelled = nodes_by("prefix_1").drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        labelled = nodes_by("prefix").drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         apart = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
         pairs = _meeting_pairs(labelled.join(apart, "token", "left_semi").join(sized, "node"), percent, everyone)
-        more = stored(verified_links(pairs, docs, prefixes, width, percent, orders), "near-links")
+        more = stored(verified_links(pairs, prefixes, percent, orders), "near-links")
         if not more.isEmpty():
             found = stored(connected_components(_contracted(found, more)), "components")
     return (
