@@ -7,9 +7,9 @@ search works in a latent space of TF-IDF passages:
    distributed pass counts in how many passages each term occurs and
    multiplies the passages' Gram matrix with a random matrix; from these
    small sums the driver gets the leading singular directions.
-2. Windows about as long as an item slide over every document.  Where most of
-   their words are benchmark terms, their latent vectors are compared with
-   the items of that length by cosine.
+2. Windows about as long as an item slide over every document.  Where enough
+   words around them are benchmark terms for step 3 to accept an item, their
+   latent vectors are compared with the items of that length by cosine.
 3. A candidate counts as a leak if its longest common subsequence with the
    item holds most of the item's words.  With fewer words in common, as in a
    paraphrase, the item's answer, its closing words, must be there too.
@@ -34,8 +34,10 @@ from starlayer.llm.common import read_table
 
 MOST_ITEMS = 200_000
 DIMENSIONS, SPARE, PASSAGE = 64, 16, 64
-COVERED, COSINE = 0.7, 0.55
+COVERED = 0.7
+COSINE = 0.2  # at 0.5, one reworded item in a hundred was missed
 COPIED, REWORDED, ANSWER_WORDS = 0.8, 0.6, 5
+BUCKETS = 1024  # of terms, in the bit sets that bound what two texts share
 GROUP_WORDS = 16_384  # texts are searched together up to so many words
 _MARKS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
@@ -54,7 +56,7 @@ class LatentItems:
 
     terms: dict[bytes, int]
     vectors: np.ndarray
-    by_length: dict[int, tuple[list[int], np.ndarray]]
+    by_length: dict[int, tuple[list[int], np.ndarray, _Bounds]]
     items: list[tuple[int, list[int]]]
 
 
@@ -158,7 +160,7 @@ def latent_items(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENS
     for k, (_, words) in enumerate(items):
         by_length.setdefault(_window_length(len(words)), []).append(k)
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-9)
-    placed = {n: (ks, unit(np.stack([vectors[items[k][1]].sum(0) for k in ks]))) for n, ks in by_length.items()}
+    placed = {n: (ks, unit(np.stack([vectors[items[k][1]].sum(0) for k in ks])), _Bounds([items[k][1] for k in ks], len(terms))) for n, ks in by_length.items()}
     return LatentItems(terms, vectors, placed, items)
 
 
@@ -178,11 +180,65 @@ def _holds(words: list[int], run: list[int]) -> bool:
     return any(words[k : k + len(run)] == run for k in range(len(words) - len(run) + 1))
 
 
-def _near_windows(at: np.ndarray, lengths: np.ndarray, window: int, items: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-    """(text, first word, item, cosine) where a window of a group's texts is close to an item.
+def _least(share: float, words: np.ndarray) -> np.ndarray:
+    """The fewest words that are ``share`` of so many."""
+    return np.ceil(share * words - 1e-9).astype(np.int64)
+
+
+def _packed(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A bit set of ``BUCKETS`` per run of term numbers, the runs lying one after another up to ``ends``."""
+    bits = np.zeros((len(ends), BUCKETS), bool)
+    run = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    known = words >= 0
+    bits[run[known], words[known] % BUCKETS] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def _runs(words: np.ndarray) -> np.ndarray:
+    """A hash of every ``ANSWER_WORDS`` words in a row."""
+    n = max(len(words) - ANSWER_WORDS + 1, 0)
+    words = words.astype(np.uint64)
+    return sum((words[k : k + n] * np.uint64(0x9E3779B97F4A7C15 ** (k + 1) % 2**64) for k in range(ANSWER_WORDS)), np.zeros(n, np.uint64))
+
+
+class _Bounds:
+    """Upper bounds of what a place can have in common with the items of one window length.
+
+    Terms share buckets, so a bound may be too high but never too low: nothing
+    is dropped that the comparison in order would accept.
+    """
+
+    def __init__(self, items: list[list[int]], terms: int):
+        self.lengths = np.array([len(w) for w in items])
+        self.used = np.zeros(terms + 1, bool)  # the last stands for other words, numbered -1
+        self.used[np.concatenate(items)] = True
+        self.words = _packed(np.concatenate(items), np.cumsum(self.lengths))
+        self.alike = self.lengths - np.bitwise_count(self.words).sum(1)  # words beyond the first of their bucket
+        self.copied, self.reworded = _least(COPIED, self.lengths), _least(REWORDED, self.lengths)
+        self.answers = np.unique(np.concatenate([_runs(np.array(w[-ANSWER_WORDS:])) for w in items]))
+
+    def answered(self, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether the answer of any item may be in each place."""
+        if self.lengths.min() < ANSWER_WORDS:
+            return np.ones(len(low), bool)
+        seen = np.zeros(len(at) + 1, np.int64)
+        runs = np.isin(_runs(at), self.answers)
+        seen[1 : len(runs) + 1] = runs
+        seen = np.cumsum(seen)
+        return seen[np.maximum(high - ANSWER_WORDS + 1, low)] > seen[low]
+
+    def possible(self, places: np.ndarray, answered: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether the item may be in the place, pair by pair."""
+        common = np.bitwise_count(places & self.words[item]).sum(1) + self.alike[item]
+        return common >= np.where(answered, self.reworded[item], self.copied[item])
+
+
+def _near_windows(at: np.ndarray, lengths: np.ndarray, window: int, items: np.ndarray, bounds: _Bounds, vectors: np.ndarray) -> Iterator[tuple[int, int, int, int, int, float]]:
+    """(text, first word, begin and end of the place to compare, item, cosine) where a window of a group's texts is close to an item.
 
     Texts are cut into blocks of a quarter window, whose vectors are summed
-    once; each four neighbouring blocks are a window.
+    once; each four neighbouring blocks are a window.  An item is compared
+    with a window and half a window on both sides of it.
     """
     step = window // 4
     blocks = np.maximum(-(-lengths // step), 4)
@@ -190,13 +246,22 @@ def _near_windows(at: np.ndarray, lengths: np.ndarray, window: int, items: np.nd
     grid = np.full(int(blocks.sum()) * step, -1, np.int32)
     grid[np.arange(len(at)) + np.repeat(first * step - (np.cumsum(lengths) - lengths), lengths)] = at
     grid = grid.reshape(-1, step)
-    covered = np.concatenate([[0], np.cumsum((grid >= 0).sum(1))])
+    text = np.repeat(np.arange(len(lengths)), blocks)
+    word = (np.arange(len(grid)) - first[text]) * step
+    begin, margin = (np.cumsum(lengths) - lengths)[text], window // 2 + 2
+    low, high = begin + np.clip(word - margin, 0, lengths[text]), begin + np.minimum(word + window + margin, lengths[text])
+    answered = bounds.answered(at, low, high)
+    covered = np.concatenate([[0], np.cumsum(bounds.used[at])])
+    filled = np.concatenate([[0], np.cumsum((grid >= 0).sum(1))])
     full = np.zeros(len(grid), bool)
-    full[:-3] = covered[4:] - covered[:-4] >= COVERED * window
+    full[:-3] = filled[4:] - filled[:-4] >= COVERED * window
     for back in (1, 2, 3):  # a window that starts here would run into the next text
         full[first + blocks - back] = False
     starts = np.flatnonzero(full)
-    for some in np.array_split(starts, len(starts) * len(items) // 4_000_000 + 1):
+    reach = -(-margin // step)  # blocks on each side of a window that its place runs into
+    size = max(min(4_000_000 // len(items), 16_384), 1)
+    for begin in range(0, len(grid), size):
+        some = starts[slice(*np.searchsorted(starts, [begin, begin + size]))]
         if not len(some):
             continue
         used, place = np.unique(some[:, None] + np.arange(4), return_inverse=True)
@@ -208,8 +273,19 @@ def _near_windows(at: np.ndarray, lengths: np.ndarray, window: int, items: np.nd
         view /= np.maximum(np.sqrt(np.einsum("ij,ij->i", view, view)), 1e-9)[:, None]
         near = view @ items.T
         i, j = np.nonzero(near >= COSINE)
-        text = np.searchsorted(first, some[i], "right") - 1
-        yield from zip(text.tolist(), ((some[i] - first[text]) * step).tolist(), j.tolist(), near[i, j].tolist(), strict=True)
+        if not len(i):
+            continue
+        near_by = np.pad(grid[max(begin - reach, 0) : begin + size + 3 + reach], ((max(reach - begin, 0), reach), (0, 0)), constant_values=-1)
+        places = _packed(near_by.ravel(), np.arange(1, len(near_by) + 1) * step)
+        count = len(places) - 3 - 2 * reach
+        around = places[:count].copy()
+        for k in range(1, 4 + 2 * reach):
+            around |= places[k : count + k]
+        for part in np.array_split(np.arange(len(i)), len(i) // 20_000 + 1):
+            k = some[i[part]]
+            part = part[bounds.possible(around[k - begin], answered[k], j[part])]
+            k = some[i[part]]
+            yield from zip(text[k].tolist(), word[k].tolist(), low[k].tolist(), high[k].tolist(), j[part].tolist(), near[i[part], j[part]].tolist(), strict=True)
 
 
 def leaks_in(texts: pa.Array, latent: LatentItems) -> list[list[tuple[int, int, float, float]]]:
@@ -218,19 +294,11 @@ def leaks_in(texts: pa.Array, latent: LatentItems) -> list[list[tuple[int, int,
     if not latent.items:
         return found
     for places, lengths, at in _numbered(texts, latent.terms):
-        begins = np.cumsum(lengths) - lengths
         best: dict[tuple[int, int], tuple[int, int, float, float]] = {}
-        for window, (numbers, vectors) in latent.by_length.items():
-            distinct = [set(latent.items[k][1]) for k in numbers]
-            here = None
-            for text, start, item, cosine in _near_windows(at, lengths, window, vectors, latent.vectors):
+        for window, (numbers, vectors, bounds) in latent.by_length.items():
+            for text, start, low, high, item, cosine in _near_windows(at, lengths, window, vectors, bounds, latent.vectors):
                 item_id, wanted = latent.items[numbers[item]]
-                if here != (text, start):
-                    here, margin = (text, start), window // 2 + 2
-                    place = at[begins[text] + max(start - margin, 0) : begins[text] + min(start + window + margin, lengths[text])].tolist()
-                    present = set(place)
-                if len(distinct[item] & present) + len(wanted) - len(distinct[item]) < REWORDED * len(wanted):
-                    continue  # no subsequence can be long enough
+                place = at[low:high].tolist()
                 share = common_subsequence(wanted, place) / len(wanted)
                 if share < REWORDED or share <= best.get((text, numbers[item]), (0, 0, 0, 0.0))[3]:
                     continue

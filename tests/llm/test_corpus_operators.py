@@ -175,6 +175,26 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, docs):
     assert decontaminate.common_subsequence([b"a", b"b", b"c", b"a"], [b"b", b"a", b"c", b"x", b"a"]) == 3
 
 
+def reworded_missed(spark, n_items, replacements, more_items=()):
+    """How many of 30 made-up leaks among 300 texts are missed: items with 15 of 40 words replaced, closing words kept."""
+    dice = random.Random(11)
+    items = [*(dice.choices(WORDS, k=40) for _ in range(n_items)), *more_items]
+    rows = []
+    for k in range(300):
+        words = list(items[k % n_items]) if k % 10 == 0 else dice.choices(WORDS, k=40)
+        for at in dice.sample(range(35), 15) if k % 10 == 0 else ():
+            words[at] = dice.choice(replacements)
+        rows.append((k, " ".join(dice.choices(WORDS, k=30 + k % 13) + words + dice.choices(WORDS, k=40))))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.find_leaks(texts, spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).collect()
+    return len(set(range(0, 300, 10)) - {r.doc_id for r in found if r.item_id == r.doc_id % n_items})
+
+
+def test_reworded_items_are_found_among_benchmark_terms(spark):
+    fillers = ["filler0", "filler1", "filler2"]
+    assert reworded_missed(spark, 60, fillers, [(fillers * 14)[:40]]) == 0
+
+
 def test_quality_model_learns_held_out_rows(spark):
     good, bad = [prose(80) for _ in range(300)], [prose(80).upper().replace(" ", "!! ") for _ in range(300)]
     rows = [(i, t) for i, t in enumerate([*good, *bad, None, ""])]
