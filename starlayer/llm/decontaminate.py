@@ -34,7 +34,6 @@ from starlayer.llm.common import read_table
 
 MOST_ITEMS = 200_000
 DIMENSIONS, SPARE, PASSAGE = 64, 16, 64
-COVERED = 0.7
 COSINE = 0.2  # at 0.5, one reworded item in a hundred was missed
 COPIED, REWORDED, ANSWER_WORDS = 0.8, 0.6, 5
 BUCKETS = 1024  # of terms, in the bit sets that bound what two texts share
@@ -252,9 +251,7 @@ def _near_windows(at: np.ndarray, lengths: np.ndarray, window: int, items: np.nd
     low, high = begin + np.clip(word - margin, 0, lengths[text]), begin + np.minimum(word + window + margin, lengths[text])
     answered = bounds.answered(at, low, high)
     covered = np.concatenate([[0], np.cumsum(bounds.used[at])])
-    filled = np.concatenate([[0], np.cumsum((grid >= 0).sum(1))])
-    full = np.zeros(len(grid), bool)
-    full[:-3] = filled[4:] - filled[:-4] >= COVERED * window
+    full = covered[high] - covered[low] >= np.where(answered, bounds.reworded.min(), bounds.copied.min())
     for back in (1, 2, 3):  # a window that starts here would run into the next text
         full[first + blocks - back] = False
     starts = np.flatnonzero(full)

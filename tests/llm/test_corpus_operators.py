@@ -195,6 +195,10 @@ def test_reworded_items_are_found_among_benchmark_terms(spark):
     assert reworded_missed(spark, 60, fillers, [(fillers * 14)[:40]]) == 0
 
 
+def test_reworded_items_are_found_with_a_benchmark_of_one(spark):
+    assert reworded_missed(spark, 1, [f"other{k}" for k in range(500)]) == 0
+
+
 def test_quality_model_learns_held_out_rows(spark):
     good, bad = [prose(80) for _ in range(300)], [prose(80).upper().replace(" ", "!! ") for _ in range(300)]
     rows = [(i, t) for i, t in enumerate([*good, *bad, None, ""])]
