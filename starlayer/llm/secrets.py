@@ -58,19 +58,28 @@ def _lengths(text: Column, kind: str) -> Column:
     )
 
 
+def _row_key() -> Column:
+    """Tells rows apart by id and text, so that null and repeated ids get the spans of their own text."""
+    return F.md5(F.concat(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("null")), F.lit(":"), F.col("text")).cast("binary"))
+
+
 def pattern_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, kind, start, end`` of every match of every pattern, weak candidates included."""
-    hits = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(
-        "doc_id",
+    """``doc_id, row_key, kind, start, end`` of every match of every pattern, weak candidates included.
+
+    Rows given twice have equal keys and their spans are listed once.
+    """
+    hits = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key().alias("row_key"), "text").select(
+        "doc_id", "row_key",
         F.concat(*[F.when(F.regexp_like("text", F.lit(PATTERNS[k][0])), _lengths(F.col("text"), k)).otherwise(F.array()) for k in PATTERNS]).alias("hits"),
     )
-    seen = hits.where(F.size("hits") > 0).select("doc_id", F.inline("hits")).where(F.col("found").isNotNull())
-    so_far = Window.partitionBy("doc_id", "kind").orderBy("nth")
+    once = hits.where(F.size("hits") > 0).dropDuplicates(["row_key"])
+    seen = once.select("doc_id", "row_key", F.inline("hits")).where(F.col("found").isNotNull())
+    so_far = Window.partitionBy("row_key", "kind").orderBy("nth")
     least = F.create_map(*[F.lit(x) for kind, (_, _, n) in PATTERNS.items() for x in (kind, n)])
     return (
         seen.withColumn("end", F.sum(F.col("gap") + F.col("found")).over(so_far))
         .where(F.col("value") >= least[F.col("kind")])
-        .select("doc_id", "kind", (F.col("end") - F.col("found")).alias("start"), "end")
+        .select("doc_id", "row_key", "kind", (F.col("end") - F.col("found")).alias("start"), "end")
     )
 
 
@@ -84,27 +93,27 @@ def link_parts(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
     stretch = F.floor(F.col("start") / scope)
     weak = spans.where(F.col("kind").isin(*WEAK)).select("*", F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"))
     parts = spans.where(F.col("kind").isin(*IDENTIFIERS, *SECRETS)).select(
-        "doc_id", stretch.alias("stretch"), F.col("kind").alias("part"), F.col("start").alias("part_start")
+        "row_key", stretch.alias("stretch"), F.col("kind").alias("part"), F.col("start").alias("part_start")
     ).distinct()
-    near = weak.join(parts, ["doc_id", "stretch"]).where(
+    near = weak.join(parts, ["row_key", "stretch"]).where(
         (F.abs(F.col("part_start") - F.col("start")) <= scope) & (F.col("part") != F.col("kind"))
     )
     has = lambda kinds: F.max(F.col("part").isin(*kinds))
     linked = (
-        near.groupBy("doc_id", "kind", "start", "end")
+        near.groupBy("doc_id", "row_key", "kind", "start", "end")
         .agg(has(IDENTIFIERS).alias("identifier"), has(SECRETS).alias("secret"))
         .where(
             F.when(F.col("kind") == "key", F.col("identifier"))
             .when(F.col("kind") == "account", F.col("secret"))
             .otherwise(F.col("identifier") & F.col("secret"))
         )
-        .select("doc_id", "kind", "start", "end")
+        .select("doc_id", "row_key", "kind", "start", "end")
     )
     return spans.where(F.col("kind").isin(*STRONG)).unionByName(linked)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """One row per reported span: ``doc_id, kind, start, end``.
+    """One row per reported span: ``doc_id, row_key, kind, start, end``.
 
     The matches are few beside the texts; they are stored once, so that the
     texts are scanned once although the linking reads the matches three times.
@@ -125,15 +134,15 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
 
     Overlapping spans are masked as one.  Rows without secrets stay as they are.
     """
-    reach = F.max("end").over(Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
-    run = F.sum("opens").over(Window.partitionBy("doc_id").orderBy("start", "end"))
+    reach = F.max("end").over(Window.partitionBy("row_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
+    run = F.sum("opens").over(Window.partitionBy("row_key").orderBy("start", "end"))
     merged = (
         find_secrets(docs)
         .withColumn("opens", F.when(F.col("start") < reach, 0).otherwise(1))
         .withColumn("run", run)
-        .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans"))
-        .withColumnRenamed("doc_id", "_doc")
+        .groupBy("row_key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+        .withColumnRenamed("row_key", "_row")
     )
     text, spans = F.col("text"), F.col("_spans")
     piece = lambda s, i: F.concat(
@@ -143,7 +152,7 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     )
     tail = F.substring(text, F.element_at(spans, -1)["end"].cast("int") + 1, F.length(text))
     clean = F.when(spans.isNull(), text).otherwise(F.concat(F.array_join(F.transform(spans, piece), ""), tail))
-    joined = docs.join(merged, docs["doc_id"].cast("long") == merged["_doc"], "left").withColumn("_clean", clean)
+    joined = docs.withColumn("_key", _row_key()).join(merged, F.col("_key") == F.col("_row"), "left").withColumn("_clean", clean)
     changed = {"text": F.col("_clean"), "n_chars": F.when(spans.isNull(), F.col("n_chars")).otherwise(F.length("_clean"))} if "n_chars" in docs.columns else {"text": F.col("_clean")}
     return joined.select(*[changed[c].cast(t).alias(c) if c in changed else F.col(c) for c, t in docs.dtypes])
 
@@ -151,12 +160,12 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts of strong spans, a digest of their list, and the list of all reported spans."""
     docs = read_table(spark, folder, "documents")
-    found = find_secrets(docs).groupBy("doc_id").agg(
+    found = find_secrets(docs).groupBy("row_key").agg(
         *[F.count(F.when(F.col("kind") == kind, 1)).alias(f"n_{kind}") for kind in STRONG],
         _listed(STRONG).alias("base"), _listed(PATTERNS).alias("spans"),
     )
     count = lambda kind: F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}")
-    return docs.select(F.col("doc_id").cast("long")).join(found, "doc_id", "left").select(
+    return docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key")).join(found, "row_key", "left").select(
         "doc_id", *[count(kind) for kind in STRONG],
         F.sha2(F.coalesce("base", F.lit("")).cast("binary"), 256).alias("base_sha256"),
         F.coalesce("spans", F.lit("")).alias("spans"),

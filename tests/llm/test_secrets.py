@@ -49,5 +49,15 @@ def test_masking_keeps_the_rest_of_the_text(spark):
     assert rows[4].text == f"[secret] AKIAshort [secret] {'0f' * 11}"
 
 
+def test_repeated_rows_and_null_ids_are_masked(spark, scratch):
+    text = f"a {ACCESS} b {ACCESS} c"
+    rows = [(1, text), (1, text), (None, text), (None, f"other {ACCESS}"), (1, f"x {ACCESS}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = sorted(r.text for r in secrets.mask_secrets(docs).collect())
+    assert clean == ["a [secret] b [secret] c"] * 3 + ["other [secret]", "x [secret]"]
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert sorted(r.n_access for r in secrets.document_secrets(spark, scratch).collect()) == [1, 1, 2, 2, 2]
+
+
 def test_empty_table(spark):
     assert secrets.find_secrets(frame(spark).limit(0)).count() == 0
