@@ -87,16 +87,18 @@ def link_parts(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Strong spans, and weak ones with complementary parts within ``scope`` characters.
 
     The interval join meets on the document and on stretches of ``scope``
-    characters; a span looks for partners in its own and both neighbouring
-    stretches, so one document's spans are never gathered in one place.
+    characters.  A span is listed under every stretch that it covers and looks
+    for partners there and in the stretches next to them, so one document's
+    spans are never gathered in one place.  Distances are those between the
+    end of one span and the start of the other.
     """
-    stretch = F.floor(F.col("start") / scope)
-    weak = spans.where(F.col("kind").isin(*WEAK)).select("*", F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"))
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
+    weak = spans.where(F.col("kind").isin(*WEAK)).select("*", F.explode(F.sequence(first - 1, last + 1)).alias("stretch"))
     parts = spans.where(F.col("kind").isin(*IDENTIFIERS, *SECRETS)).select(
-        "row_key", stretch.alias("stretch"), F.col("kind").alias("part"), F.col("start").alias("part_start")
-    ).distinct()
+        "row_key", F.explode(F.sequence(first, last)).alias("stretch"), F.col("kind").alias("part"), F.col("start").alias("part_start"), F.col("end").alias("part_end")
+    )
     near = weak.join(parts, ["row_key", "stretch"]).where(
-        (F.abs(F.col("part_start") - F.col("start")) <= scope) & (F.col("part") != F.col("kind"))
+        (F.col("part_start") - F.col("end") <= scope) & (F.col("start") - F.col("part_end") <= scope) & (F.col("part") != F.col("kind"))
     )
     has = lambda kinds: F.max(F.col("part").isin(*kinds))
     linked = (

@@ -59,5 +59,11 @@ def test_repeated_rows_and_null_ids_are_masked(spark, scratch):
     assert sorted(r.n_access for r in secrets.document_secrets(spark, scratch).collect()) == [1, 1, 2, 2, 2]
 
 
+def test_parts_behind_a_long_value_are_near_it(spark):
+    texts = [f"token={'x.' * 500} user: maria", f"user: maria token={'x.' * 500}", f"token={'x.' * 500}{' ' * 301}user: maria"]
+    found = {r.doc_id for r in secrets.find_secrets(frame(spark, texts)).collect() if r.kind == "account"}
+    assert found == {0, 1}
+
+
 def test_empty_table(spark):
     assert secrets.find_secrets(frame(spark).limit(0)).count() == 0
