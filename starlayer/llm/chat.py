@@ -56,14 +56,21 @@ class _Windows:
 
     def add(self, role: str, text: str, tokens: int) -> Iterator[dict]:
         if not self.number and not self.new:
-            self.opens_with_system = role == "system" and tokens <= self.budget // 2
+            self.opens_with_system = role == "system" and tokens <= self.budget
         turn = (*render(role, text), role == "assistant", tokens)
         self.new.append(turn)
         self.sums.append(self.sums[-1] + tokens)
-        room = self.budget - sum(t[3] for t in self.system + self.old)
+        room = self._room()
         if self.sums[-1] > room and len(self.new) > 1:
             yield self._cut(max(bisect_right(self.sums, room) - 1, 1))
 
+    def _room(self) -> int:
+        """Tokens left for new turns; the oldest history goes where the next turn needs its room."""
+        room = self.budget - sum(t[3] for t in self.system + self.old)
+        while self.old and self.new[0][3] > room:
+            room += self.old.pop(0)[3]
+        return room
+
     def _cut(self, count: int) -> dict:
         repeated, taken = [] if not self.number else self.system + self.old, self.new[:count]
         text, at, loss = [], 0, []
@@ -89,8 +96,7 @@ class _Windows:
 
     def rest(self) -> Iterator[dict]:
         while self.new:
-            room = self.budget - sum(t[3] for t in self.system + self.old)
-            yield self._cut(max(bisect_right(self.sums, room) - 1, 1))
+            yield self._cut(max(bisect_right(self.sums, self._room()) - 1, 1))
 
 
 def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, vocabulary: str | None = None) -> DataFrame:
@@ -98,8 +104,10 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
 
     ``turns`` has conv_id, turn, role and text; a null role or text counts as
     empty, turns with equal numbers go by role and text, and rows given twice
-    stay twice.  A turn larger than the budget gets a window of its own, and a
-    system turn larger than half the budget is not repeated.
+    stay twice.  Every window repeats the system turn that opens a conversation,
+    unless that is larger than the budget.  History is repeated only where it
+    leaves room for the next turn; a turn that does not fit beside the system
+    turn gets a window with that alone, over the budget.
     Rows of one conversation come out together and in order.  Conversations
     stream through their task in sorted order, so a very long one needs no
     more memory than a short one.

@@ -158,6 +158,22 @@ def test_chat_windows_keep_every_turn_once(spark):
     assert learnt == [t for c, _, r, t in turns if c == 1 and r == "assistant"]
 
 
+def test_chat_windows_keep_a_long_system_turn_and_drop_history_for_a_large_turn(spark):
+    # Made-up turns; a turn counts four tokens more than its text.
+    def windows(turns):
+        frame = spark.createDataFrame([(1, k, role, text) for k, (role, text) in enumerate(turns)], "conv_id long, turn long, role string, text string")
+        return chat.format_conversations(frame, budget=200, history=60).collect()
+
+    size = lambda text: windows([("user", text)])[0].n_tokens
+    per_word = (size("q7 " * 400) - 4) / 400
+    system, small, large = ("q7 " * round((tokens - 4) / per_word) for tokens in (120, 25, 70))
+    turns = [("system", system), *[("user", small), ("assistant", small)] * 4, ("user", large), ("assistant", small)]
+    found = windows(turns)
+    assert 110 <= size(system) <= 130 and len(found) > 2
+    assert all(chat.read_turns(w.text)[0] == ("system", system) and w.n_tokens <= 200 for w in found)
+    assert [t for w in found for t in chat.read_turns(w.text, w.repeated)] == turns
+
+
 def test_fingerprints_tell_equality_likeness_and_place():
     assert merkle.fingerprint(None) == merkle.fingerprint("") != merkle.fingerprint(" ")
     other = edited(LONG, 6)
