@@ -184,6 +184,22 @@ def test_fingerprints_tell_equality_likeness_and_place():
     assert merkle.differing_paragraphs(old, "a\nb\n\nc\nX\n\ne") == [(1, 1)]
 
 
+def test_stored_fingerprints_locate_edits(spark):
+    old = ["a\nb\n\nc\nd\n\ne", "same\n\ntext", None]
+    new = ["a\nb\n\nc\nX\n\ne", "same\n\ntext", "now"]
+    prints = merkle.add_fingerprints(
+        spark.createDataFrame([(k, *pair) for k, pair in enumerate(zip(old, new, strict=True))], "doc_id long, old string, new string"), {"a": "old", "b": "new"}, drop=("old", "new")
+    )
+    found = merkle.edited_paragraphs(prints.selectExpr("doc_id", "a_sections sections"), prints.selectExpr("doc_id", "b_sections sections")).collect()
+    assert {tuple(r) for r in found} == {(k, *place) for k in range(3) for place in merkle.differing_paragraphs(old[k], new[k])} == {(0, 1, 1), (2, 0, 0)}
+
+
+def test_only_equal_texts_are_wholly_alike():
+    text = prose(4000)
+    near = [merkle.likeness(merkle.fingerprint(text), merkle.fingerprint(edited(text, 1) + " end")) for _ in range(20)]
+    assert 0.9 < max(near) < 1
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark, docs):
     items = [(7, PASSAGE), (8, prose(40)), (9, None), (10, "")]
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
