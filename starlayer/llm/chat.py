@@ -110,18 +110,24 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     turn gets a window with that alone, over the budget.
     Rows of one conversation come out together and in order.  Conversations
     stream through their task in sorted order, so a very long one needs no
-    more memory than a short one.
+    more memory than a short one.  Tokens are counted before that, in parallel.
     """
     spec = turns.sparkSession.sparkContext.broadcast(bpe._vocabulary(vocabulary))
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = bpe._codec(spec.value)
+        for batch in batches:
+            tokens = [len(codec.encode_bytes(text.as_py())) // 4 + 4 for text in batch.column("text")]
+            yield pa.record_batch([*batch.columns, pa.array(tokens, pa.int64())], [*batch.schema.names, "tokens"])
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, now, out = bpe._codec(spec.value), None, []
+        now, out = None, []
         for batch in batches:
             for row in batch.to_pylist():
                 if now is None or now.conv_id != row["conv_id"]:
                     out += now.rest() if now else []
                     now = _Windows(row["conv_id"], budget, history)
-                out += now.add(row["role"], row["text"], len(codec.encode_bytes(row["text"])) // 4 + 4)
+                out += now.add(row["role"], row["text"], row["tokens"])
                 if len(out) >= 1000:
                     yield pa.RecordBatch.from_pylist(out, schema)
                     out = []
@@ -135,6 +141,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     ])
     text = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
     rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), text("role"), text("text"))
+    rows = rows.mapInArrow(counted, "conv_id long, turn long, role string, text string, tokens long")
     return rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(windows, WINDOW_SCHEMA)
 
 

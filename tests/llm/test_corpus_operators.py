@@ -174,6 +174,12 @@ def test_chat_windows_keep_a_long_system_turn_and_drop_history_for_a_large_turn(
     assert [t for w in found for t in chat.read_turns(w.text, w.repeated)] == turns
 
 
+def test_chat_tokens_are_counted_before_conversations_are_gathered(spark):
+    frame = spark.createDataFrame([(1, 0, "user", "x")], "conv_id long, turn long, role string, text string")
+    plan = chat.format_conversations(frame)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan[plan.index("Repartition") :]
+
+
 def test_fingerprints_tell_equality_likeness_and_place():
     assert merkle.fingerprint(None) == merkle.fingerprint("") != merkle.fingerprint(" ")
     other = edited(LONG, 6)
