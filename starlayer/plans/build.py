@@ -20,7 +20,8 @@ from starlayer.operators.gold import Gold, StoredGold
 from starlayer.operators.reports import report_customers
 from starlayer.operators.silver import SilverLayer
 from starlayer.sources.feeds import read_feeds
-from starlayer.sources.warehouse import Warehouse, read_entry
+from starlayer.sources.entries import read_entry
+from starlayer.sources.warehouse import Warehouse
 
 
 def resolve_as_of(as_of: date | None) -> date:

@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.operators import approx as A
 from starlayer.operators import explore as E
+from starlayer.operators import products as P
 from starlayer.operators import quality as Q
 from starlayer.operators import reports as R
+from starlayer.operators import summary as S
 from starlayer.operators import trends as T
 from starlayer.operators.bronze import bronze_rejects as _bronze_rejects
+from starlayer.operators.bronze import too_long
 from starlayer.plans.build import PublishedWarehouse, WarehouseBuild
-from starlayer.plans.jobs import REJECTS_TABLE, open_warehouse, publish_table
+from starlayer.plans.jobs import REJECTS_TABLE, later_delivery, open_warehouse, publish_relation, publish_table, refresh, take_in
+from starlayer.sources.entries import read_entry
 from starlayer.sources.feeds import read_feeds
+from starlayer.sources.names import named_relations
 from starlayer.sources.warehouse import Warehouse
 
 
@@ -65,24 +70,100 @@ def silver_categories(spark: SparkSession, feeds_dir: str, warehouse_root: str |
     return publish_table(open_warehouse(spark, warehouse_root), "silver", "erp_px_cat_g1v2", _build(spark, feeds_dir).silver["erp_px_cat_g1v2"])
 
 
+def _gold_relation(name: str, spark: SparkSession, feeds_dir: str, as_of: date | None, warehouse_root: str | None) -> DataFrame:
+    b = _build(spark, feeds_dir, as_of)
+    return publish_relation(open_warehouse(spark, warehouse_root), name, b.silver, b.as_of)
+
+
 def dim_customers(spark: SparkSession, feeds_dir: str, as_of: date | None = None, warehouse_root: str | None = None) -> DataFrame:
     """The customer dimension."""
-    return publish_table(open_warehouse(spark, warehouse_root), "gold", "dim_customers", _build(spark, feeds_dir, as_of).gold.dim_customers, "VIEW")
+    return _gold_relation("dim_customers", spark, feeds_dir, as_of, warehouse_root)
 
 
 def dim_products(spark: SparkSession, feeds_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """The product dimension."""
-    return publish_table(open_warehouse(spark, warehouse_root), "gold", "dim_products", _build(spark, feeds_dir).gold.dim_products, "VIEW")
+    return _gold_relation("dim_products", spark, feeds_dir, None, warehouse_root)
 
 
 def fact_sales(spark: SparkSession, feeds_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """The sales fact."""
-    return publish_table(open_warehouse(spark, warehouse_root), "gold", "fact_sales", _build(spark, feeds_dir).gold.fact_sales, "VIEW")
+    """The sales fact, stored with the dimensions that its keys belong to."""
+    return _gold_relation("fact_sales", spark, feeds_dir, None, warehouse_root)
 
 
 def report_customers(spark: SparkSession, feeds_dir: str, as_of: date | None = None, warehouse_root: str | None = None) -> DataFrame:
-    """The customer report, also registered as a view under its name."""
-    return publish_table(open_warehouse(spark, warehouse_root), "gold", "report_customers", _build(spark, feeds_dir, as_of).report_customers, "VIEW")
+    """The customer report."""
+    return _gold_relation("report_customers", spark, feeds_dir, as_of, warehouse_root)
+
+
+def report_products(spark: SparkSession, feeds_dir: str, as_of: date | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """The product report."""
+    return _gold_relation("report_products", spark, feeds_dir, as_of, warehouse_root)
+
+
+def agg_sales(spark: SparkSession, feeds_dir: str, as_of: date | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """The sales summary by month, country and category."""
+    return _gold_relation("agg_sales", spark, feeds_dir, as_of, warehouse_root)
+
+
+# -- over a publication ---------------------------------------------------------------
+def _publication(spark: SparkSession, folder: str, as_of: date | None, warehouse_root: str | None = None) -> Warehouse:
+    """The warehouse published in ``folder``, or one newly published from the feeds there."""
+    wh = Warehouse(spark, folder)
+    if not wh.latest_commit():
+        wh = open_warehouse(spark, warehouse_root)
+        refresh(wh, folder, as_of)
+    return wh
+
+
+def business_overview(spark: SparkSession, feeds_dir: str, as_of: date | None = None) -> DataFrame:
+    """The standing business questions, answered in a new session from the gold names.
+
+    Feeds are published first.  A warehouse is read as last published; its
+    names are made known to this catalog if need be.
+    """
+    _publication(spark, feeds_dir, as_of).restore_names()
+    return S.business_overview(named_relations(spark.newSession()))
+
+
+def check_gold_integrity(spark: SparkSession, feeds_dir: str, as_of: date | None = None) -> DataFrame:
+    """Eight soundness checks of one publication."""
+    wh = _publication(spark, feeds_dir, as_of)
+    number = wh.latest_commit()
+    return S.check_gold_integrity(wh.layer("gold", number), wh.layer("silver", number)["crm_sales_details"])
+
+
+def restated_sales(spark: SparkSession, feeds_dir: str, as_of: date | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """What the later delivery in ``feeds_dir`` changes in the months published from the first one."""
+    wh = open_warehouse(spark, warehouse_root)
+    refresh(wh, feeds_dir, as_of)
+    reported = wh.latest_commit()
+    take_in(wh, later_delivery(spark, feeds_dir), as_of=as_of)
+    late_lines = read_entry(spark, wh.entry("gold", "fact_sales").last_part)
+    return S.restated_sales(wh.layer("gold", reported), wh.layer("gold"), late_lines)
+
+
+def unlinked_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Keys on sales lines that link to no product or customer."""
+    b = WarehouseBuild.from_folder(spark, feeds_dir)
+    rejected = [b.feeds[n].where(too_long(b.feeds[n])) for n in ("crm_prd_info", "crm_cust_info")]
+    return S.unlinked_sales(b.silver["crm_sales_details"], b.silver["crm_prd_info"], b.silver["crm_cust_info"], *rejected)
+
+
+# -- products ---------------------------------------------------------------------------
+def product_margins(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    silver = _build(spark, feeds_dir).silver
+    return P.product_margins(silver["crm_sales_details"], silver["crm_prd_info"])
+
+
+def cross_selling(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    g = _build(spark, feeds_dir).gold
+    return P.cross_selling(g.fact_sales, g.dim_products)
+
+
+def demand_forecast(spark: SparkSession, feeds_dir: str, first_month: date) -> DataFrame:
+    """Units that each product will sell in the year from ``first_month``."""
+    silver = _build(spark, feeds_dir).silver
+    return P.demand_forecast(silver["crm_sales_details"], silver["crm_prd_info"], first_month)
 
 
 # -- exploration ------------------------------------------------------------------

@@ -74,10 +74,10 @@ def _candidates(directory: str, name: str) -> list[tuple[str, str]]:
     return out
 
 
-def read_feed(spark: SparkSession, directory: str, name: str) -> DataFrame:
-    """One raw feed, with its declared schema."""
+def read_feed(spark: SparkSession, directory: str, name: str, suffix: str = "") -> DataFrame:
+    """One raw feed, with its declared schema; ``suffix`` follows the name of a later delivery's file."""
     schema = BRONZE_SCHEMAS[name]
-    for path, fmt in _candidates(directory, name):
+    for path, fmt in _candidates(directory, name + suffix):
         try:
             if fmt == "csv":
                 return csv_scan(spark, path, schema)
@@ -85,7 +85,7 @@ def read_feed(spark: SparkSession, directory: str, name: str) -> DataFrame:
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
-    raise FileNotFoundError(f"feed {name} not found in {directory}")
+    raise FileNotFoundError(f"feed {name}{suffix} not found in {directory}")
 
 
 def read_feeds(spark: SparkSession, directory: str) -> dict[str, DataFrame]:

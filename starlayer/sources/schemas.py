@@ -58,52 +58,3 @@ BRONZE_SCHEMAS: dict[str, StructType] = {
 
 # Longest text, in characters, that a bronze column accepts.
 MAX_TEXT_LENGTH = 50
-
-LOAD_STAMP = "dwh_create_date"
-
-SILVER_SCHEMAS: dict[str, StructType] = {
-    "crm_cust_info": _schema(
-        "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
-        "cst_marital_status string, cst_gndr string, cst_create_date date, "
-        "dwh_create_date timestamp_ntz"
-    ),
-    "crm_prd_info": _schema(
-        "prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost int, "
-        "prd_line string, prd_start_dt date, prd_end_dt date, dwh_create_date timestamp_ntz"
-    ),
-    "crm_sales_details": _schema(
-        "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, "
-        "sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int, "
-        "dwh_create_date timestamp_ntz"
-    ),
-    "erp_cust_az12": _schema(
-        "cid string, bdate date, gen string, dwh_create_date timestamp_ntz"
-    ),
-    "erp_loc_a101": _schema("cid string, cntry string, dwh_create_date timestamp_ntz"),
-    "erp_px_cat_g1v2": _schema(
-        "id string, cat string, subcat string, maintenance string, dwh_create_date timestamp_ntz"
-    ),
-}
-
-GOLD_SCHEMAS: dict[str, StructType] = {
-    "dim_customers": _schema(
-        "customer_key bigint, customer_id bigint, customer_number string, first_name string, "
-        "last_name string, country string, marital_status string, gender string, "
-        "birthdate date, create_date date"
-    ),
-    "dim_products": _schema(
-        "product_key bigint, product_id bigint, product_number string, product_name string, "
-        "category_id string, category string, subcategory string, maintenance string, "
-        "cost int, product_line string, start_date date"
-    ),
-    "fact_sales": _schema(
-        "order_number string, product_key bigint, customer_key bigint, order_date date, "
-        "shipping_date date, due_date date, sales_amount int, quantity int, price int"
-    ),
-    "report_customers": _schema(
-        "customer_key bigint, customer_number string, customer_name string, age int, "
-        "age_group string, customer_segment string, recency int, total_orders bigint, "
-        "total_sales bigint, total_quantity bigint, total_products bigint, "
-        "last_order_date date, lifespan int, avg_order_value bigint, avg_monthly_spend bigint"
-    ),
-}

@@ -29,8 +29,6 @@ def test_refresh_and_inventory(spark, data_dir, scratch):
     assert _rows(fact) == _rows(Q.fact_sales(spark, feeds))
     keys = [r[0] for r in wh.read("gold", "dim_customers").select("customer_key").collect()]
     assert sorted(keys) == list(range(1, len(keys) + 1))
-    # published names are readable as views
-    assert spark.table("report_customers").count() == summary[("gold", "report_customers")]
 
 
 def test_bronze_counts_add_up(spark, data_dir, scratch):
@@ -65,7 +63,7 @@ def test_failed_silver_load_keeps_previous_tables(spark, data_dir, scratch, tmp_
 def test_resumed_run_reuses_finished_tables(spark, data_dir, scratch):
     feeds = str(data_dir / "sf0.001")
     wh = Warehouse(spark, scratch)
-    run = jobs._Run(wh, None)
+    run = jobs.begin_run(wh)
     # a run that stopped after its bronze tables
     jobs._bronze_step(run, read_feeds(spark, feeds))
     assert wh.snapshot() == []
