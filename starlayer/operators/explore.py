@@ -214,11 +214,9 @@ def ranked_products(fact: DataFrame, products: DataFrame, n: int = 5, worst: boo
 
 
 def top_customers(fact: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
-    return (
-        revenue_by_customer(fact, customers)
-        .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("customer_key").asc_nulls_first())
-        .limit(n)
-    )
+    order = [F.col("total_revenue").desc_nulls_last(), F.col("customer_key").asc_nulls_first()]
+    best = _sum_by_key(fact, "customer_key", "sales_amount", "total_revenue").orderBy(*order).limit(n)
+    return _attach(best, customers, "customer_key", ["first_name", "last_name"]).select("customer_key", "first_name", "last_name", "total_revenue").orderBy(*order)
 
 
 def fewest_order_customers(fact: DataFrame, customers: DataFrame, n: int = 3) -> DataFrame:

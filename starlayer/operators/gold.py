@@ -24,20 +24,16 @@ def left_lookup(
     """Keep every row of ``df``; attach the columns of each ``dim`` row whose key matches.
 
     Adaptive execution can split a skewed partition of the left side of a
-    left join, not of the right.  With ``skewed_right`` the same result is
-    built as an inner join (either side can be split) plus the left rows
-    whose key has no match, found by an anti join against the distinct right
-    keys (a hot key collapses to one row there).
+    left join, not of the right.  With ``skewed_right`` equal ``dim`` rows of
+    one input partition travel as a single row with their number, and multiply
+    the left row after the join.
     """
     cond = F.col(left_on) == F.col(right_on)
     if not skewed_right:
         return df.join(dim, cond, "left")
-    matched = df.join(dim, cond, "inner")
-    keys = dim.select(F.col(right_on).alias("_lookup_key")).distinct()
-    unmatched = df.join(keys, F.col(left_on) == F.col("_lookup_key"), "left_anti")
-    for field in dim.schema.fields:
-        unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return matched.unionByName(unmatched)
+    counted = dim.groupBy(*dim.columns, F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_times"))
+    times = F.sequence(F.lit(1).cast("bigint"), F.coalesce(F.col("_times"), F.lit(1)))
+    return df.join(counted, cond, "left").withColumn("_time", F.explode(times)).drop("_part", "_times", "_time")
 
 
 def prefer_source(primary: Column, fallback: Column, unknown: str = "n/a") -> Column:

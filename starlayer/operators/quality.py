@@ -3,12 +3,14 @@ column profiling.
 
 A *check* returns the offending rows (empty when the data is clean); a
 *profile* lists values for a person to review.  Every query is a lazy
-DataFrame; ``quality_report`` counts all of them in one job.
+DataFrame; ``quality_report`` counts all of them, reading each table once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,38 +74,37 @@ def check_int_dates(bronze_sales: DataFrame, fix_lower_bound: bool = False) -> D
     )
 
 
-def check_order_dates(silver_sales: DataFrame) -> DataFrame:
+def ordered_late() -> Column:
+    """True for silver sales lines ordered after they were shipped or due."""
     order = F.col("sls_order_dt")
-    return silver_sales.where((order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt")))
+    return (order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt"))
+
+
+def check_order_dates(silver_sales: DataFrame) -> DataFrame:
+    return silver_sales.where(ordered_late())
+
+
+AMOUNTS = ["sls_sales", "sls_quantity", "sls_price"]
+
+
+def inconsistent_amounts() -> Column:
+    """True where sales = quantity x price fails, or one of the three is missing or not positive."""
+    s, q, p = (F.col(c) for c in AMOUNTS)
+    missing = s.isNull() | q.isNull() | p.isNull()
+    return missing | (s <= 0) | (q <= 0) | (p <= 0) | (s.cast("bigint") != q.cast("bigint") * p.cast("bigint"))
 
 
 def check_sales_consistency(silver_sales: DataFrame) -> DataFrame:
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    broken = (
-        (s.cast("bigint") != q.cast("bigint") * p.cast("bigint"))
-        | s.isNull()
-        | q.isNull()
-        | p.isNull()
-        | (s <= 0)
-        | (q <= 0)
-        | (p <= 0)
-    )
-    cols = ["sls_sales", "sls_quantity", "sls_price"]
-    return (
-        silver_sales.where(broken)
-        .select(*cols)
-        .distinct()
-        .orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-    )
+    found = silver_sales.where(inconsistent_amounts()).select(*AMOUNTS).distinct()
+    return found.orderBy(*[F.col(c).asc_nulls_first() for c in AMOUNTS])
+
+
+def implausible_birthdate(as_of: date) -> Column:
+    return (F.col("bdate") < F.lit(EARLIEST_BIRTHDATE)) | (F.col("bdate") > F.lit(as_of))
 
 
 def check_birthdates(bronze_demographics: DataFrame, as_of: date) -> DataFrame:
-    b = F.col("bdate")
-    return (
-        bronze_demographics.where((b < F.lit(EARLIEST_BIRTHDATE)) | (b > F.lit(as_of)))
-        .select("bdate")
-        .distinct()
-    )
+    return bronze_demographics.where(implausible_birthdate(as_of)).select("bdate").distinct()
 
 
 def profile_gender(silver_demographics: DataFrame) -> DataFrame:
@@ -118,60 +119,51 @@ def profile_country(silver_locations: DataFrame) -> DataFrame:
     return silver_locations.select("cntry").distinct().orderBy("cntry")
 
 
+def stray_category_spaces() -> Column:
+    return has_edge_spaces(F.col("cat")) | has_edge_spaces(F.col("subcat")) | has_edge_spaces(F.col("maintenance"))
+
+
 def check_category_spaces(bronze_categories: DataFrame) -> DataFrame:
-    cond = (
-        has_edge_spaces(F.col("cat"))
-        | has_edge_spaces(F.col("subcat"))
-        | has_edge_spaces(F.col("maintenance"))
-    )
-    return bronze_categories.where(cond).select("id", "cat", "subcat", "maintenance")
+    return bronze_categories.where(stray_category_spaces()).select("id", "cat", "subcat", "maintenance")
 
 
 def profile_maintenance(bronze_categories: DataFrame) -> DataFrame:
     return bronze_categories.select("maintenance").distinct()
 
 
-def quality_queries(
-    bronze: dict[str, DataFrame], silver: dict[str, DataFrame], as_of: date
-) -> dict[str, tuple[str, DataFrame]]:
-    """Every check and profile of one run: name to (kind, rows)."""
-    return {
-        "check_primary_key": ("check", check_primary_key(silver["crm_prd_info"])),
-        "check_name_spaces": ("check", check_name_spaces(bronze["crm_prd_info"])),
-        "check_cost": ("check", check_cost(silver["crm_prd_info"])),
-        "check_validity_order": ("check", check_validity_order(silver["crm_prd_info"])),
-        "check_int_dates": ("check", check_int_dates(bronze["crm_sales_details"])),
-        "check_int_dates_fixed": (
-            "check",
-            check_int_dates(bronze["crm_sales_details"], fix_lower_bound=True),
-        ),
-        "check_order_dates": ("check", check_order_dates(silver["crm_sales_details"])),
-        "check_sales_consistency": ("check", check_sales_consistency(silver["crm_sales_details"])),
-        "check_birthdates": ("check", check_birthdates(bronze["erp_cust_az12"], as_of)),
-        "check_category_spaces": ("check", check_category_spaces(bronze["erp_px_cat_g1v2"])),
-        "profile_product_line": ("profile", profile_product_line(silver["crm_prd_info"])),
-        "profile_marital_status": ("profile", profile_marital_status(bronze["crm_cust_info"])),
-        "profile_gender": ("profile", profile_gender(silver["erp_cust_az12"])),
-        "profile_categories": ("profile", profile_categories(silver["erp_px_cat_g1v2"])),
-        "profile_country": ("profile", profile_country(silver["erp_loc_a101"])),
-        "profile_maintenance": ("profile", profile_maintenance(bronze["erp_px_cat_g1v2"])),
-    }
-
-
-def quality_report(
-    bronze: dict[str, DataFrame], silver: dict[str, DataFrame], as_of: date
-) -> DataFrame:
-    """How many rows each check and profile returns, as one lazy union of counts."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("check_name"), F.lit(kind).alias("kind"), "row_count"
-        )
-        for name, (kind, df) in quality_queries(bronze, silver, as_of).items()
+def quality_report(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+    """How many rows each check and profile returns, counted in one pass over each table.
+
+    A check counts its rows; one that lists distinct values counts those, as
+    profiles do.  Null counts as a value.
+    """
+    rows = lambda condition: F.count_if(condition)
+    values = lambda *columns: F.countDistinct(F.struct(*columns))
+    values_where = lambda condition, *columns: F.countDistinct(F.when(condition, F.struct(*columns)))
+    raw_date, cost = F.col("sls_order_dt"), F.col("prd_cost")
+    counts = [
+        (check_primary_key(silver["crm_prd_info"]), {"check_primary_key": F.count(F.lit(1))}),
+        (silver["crm_prd_info"], {
+            "check_cost": rows((cost < 0) | cost.isNull()),
+            "check_validity_order": rows(F.col("prd_end_dt") < F.col("prd_start_dt")),
+            "profile_product_line": values("prd_line"),
+        }),
+        (bronze["crm_prd_info"], {"check_name_spaces": rows(has_edge_spaces(F.col("prd_nm")))}),
+        (bronze["crm_sales_details"], {
+            "check_int_dates": rows(bad_int_date(raw_date)),
+            "check_int_dates_fixed": rows(bad_int_date(raw_date, fix_lower_bound=True)),
+        }),
+        (silver["crm_sales_details"], {"check_order_dates": rows(ordered_late()), "check_sales_consistency": values_where(inconsistent_amounts(), *AMOUNTS)}),
+        (bronze["erp_cust_az12"], {"check_birthdates": values_where(implausible_birthdate(as_of), "bdate")}),
+        (bronze["erp_px_cat_g1v2"], {"check_category_spaces": rows(stray_category_spaces()), "profile_maintenance": values("maintenance")}),
+        (bronze["crm_cust_info"], {"profile_marital_status": values("cst_marital_status")}),
+        (silver["erp_cust_az12"], {"profile_gender": values("gen")}),
+        (silver["erp_px_cat_g1v2"], {"profile_categories": F.count(F.lit(1))}),
+        (silver["erp_loc_a101"], {"profile_country": values("cntry")}),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = [df.agg(*[count.alias(name) for name, count in of.items()]).unpivot([], list(of), "check_name", "row_count") for df, of in counts]
+    kind = F.substring_index("check_name", "_", 1).alias("kind")
+    return reduce(DataFrame.unionByName, tables).select("check_name", kind, "row_count")
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -177,10 +177,11 @@ def shipping_lead_times(fact: DataFrame) -> DataFrame:
 
     Only dated lines with a shipping date count.  Means are whole days,
     truncated.  ``late_lines`` shipped after their due date;
-    ``shipped_before_order`` carry a shipping date before the order date.
+    ``shipped_before_order`` carry a shipping date before the order date and
+    leave the mean days to ship alone.
     """
     shipped = dated_lines(fact).where(F.col("shipping_date").isNotNull())
-    to_ship = F.datediff("shipping_date", "order_date")
+    to_ship = F.when(F.col("shipping_date") >= F.col("order_date"), F.datediff("shipping_date", "order_date"))
     to_due = F.datediff("due_date", "order_date")
     return (
         shipped.groupBy(month_start(F.col("order_date")).alias("order_month"))

@@ -160,8 +160,9 @@ def cross_selling(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return P.cross_selling(g.fact_sales, g.dim_products)
 
 
-def demand_forecast(spark: SparkSession, feeds_dir: str, first_month: date) -> DataFrame:
-    """Units that each product will sell in the year from ``first_month``."""
+def demand_forecast(spark: SparkSession, feeds_dir: str, first_month: date | None = None) -> DataFrame:
+    """Units that each product will sell in the year from ``first_month`` (default: this month)."""
+    first_month = (first_month or date.today()).replace(day=1)
     silver = _build(spark, feeds_dir).silver
     return P.demand_forecast(silver["crm_sales_details"], silver["crm_prd_info"], first_month)
 
