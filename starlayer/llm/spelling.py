@@ -30,7 +30,6 @@ from starlayer.llm.common import stored
 from starlayer.llm.hashing import mixed
 
 TRIE_WORD = 48  # letters
-_RUN = re.compile(r"[A-Za-zÀ-ÿ]+")
 _LOWER = bytes(range(256)).lower()  # A-Z alone; bytes beyond ASCII stay
 _END = "\0"  # follows the last letter of a word
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -43,12 +42,13 @@ def word_counts(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> Dat
     Words have at least ``min_length`` letters and ``min_count`` occurrences.
     Null texts have none; repeated rows count each time.
     """
+    runs = re.compile(f"[A-Za-zÀ-ÿ]{{{min_length},}}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words: Counter[str] = Counter()
             for text in batch.column(0).cast(pa.binary()):
-                words.update(w for w in _RUN.findall((text.as_py() or b"").translate(_LOWER).decode()) if len(w) >= min_length)
+                words.update(runs.findall((text.as_py() or b"").translate(_LOWER).decode()))
             yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word string, n long")
