@@ -8,17 +8,20 @@ a pair of documents is compared in full only if it passes under all of them.
 The steps:
 
 1. Documents with equal sets become one node, so copies cost nothing.
-2. Token frequencies are counted exactly and sent back to the documents they
+2. Two similar sets have many of their first tokens in common under a plain
+   hash order, which needs no counts.  Each document sends its first two
+   fifths; one that finds too few of them elsewhere has no partner.  Most leave.
+3. Token frequencies are counted exactly and sent back to the documents they
    came from, in packed arrays.  A token of one document alone links nothing,
-   so documents with too many such tokens leave here.  Most do.
-3. Each remaining document lists its first shared tokens under every order,
+   so documents with too many such tokens leave here.
+4. Each remaining document lists its first shared tokens under every order,
    a few seeds, the smallest hashes of its shared tokens, and a bit sketch of
    them, which bounds how similar two sets can be.  Where documents have a
    seed in common, each is paired with one of them, not with all: linked
    documents form one component either way.
-4. Pairs that meet under every order are compared in full.  What two sets
+5. Pairs that meet under every order are compared in full.  What two sets
    have in common is among their shared tokens, so these travel, not texts.
-5. Documents that meet under the first order but are still in different
+6. Documents that meet under the first order but are still in different
    components are paired in full, so no link is lost.
 
 A document's set holds its distinct runs of five words, A-Z in lower case.
@@ -28,7 +31,7 @@ and linked with nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +47,7 @@ PACKED_TOKENS = 400_000  # tokens whose frequencies travel together
 SLICE_BYTES = 8 << 20  # text per slice of the token space
 PAIRS_PER_TASK = 5_000
 SKETCH_BITS = 1024
+PARTNER_BITS = 1 << 27  # of the bit set that tells which documents may have a partner
 BLOCK_NODES = 4_096  # nodes of one token that are compared in one task
 
 
@@ -77,27 +81,28 @@ def shingle_nodes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return sized_docs.join(first, ["key", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
 
 
-def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
-    """``doc_id, n, alone, sketch, seeds, prefix, tokens, marks`` of the documents that may have a partner.
+def _slices(docs: DataFrame) -> int:
+    """Number of slices of the token space, which are counted one at a time."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    return int(max(16, size // SLICE_BYTES))
 
-    ``tokens`` packs the document's shared tokens in rising order, and
-    ``marks`` a byte for each: bit k tells whether it is among the document's
-    first tokens under order k.  ``prefix`` lists those of the first order.
-    Tokens of one document alone, counted in ``alone``, come first in every order.
+
+def _packed_tokens(docs: DataFrame, slices: int, tokens_of: Callable[[int, str | None], tuple[int, np.ndarray]]) -> DataFrame:
+    """``slice, pack, head, tokens, owners``: the tokens of many documents at a time, by slice.
+
+    ``tokens_of`` gives the size of a document's set and the tokens to send.
+    The head, with the first slice of a pack, lists its documents and sizes.
     """
-    spark = docs.sparkSession
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    slices = int(max(16, size // SLICE_BYTES))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sets, held = [], [], 0
+        ids, sizes, sets, held = [], [], [], 0
 
         def rows() -> Iterator[pa.RecordBatch]:
             tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(ids), dtype=np.uint32), [len(s) for s in sets])
             part = (tokens >> np.uint64(32)) % np.uint64(slices)
             order = np.argsort(part, kind="stable")
             ends = np.searchsorted(part[order], np.arange(slices + 1))
-            head = np.array([[i, len(s)] for i, s in zip(ids, sets, strict=True)], np.int64).tobytes()
+            head = np.array([ids, sizes], np.int64).T.tobytes()
             for k in np.unique(np.append(part, np.uint64(0))).tolist():
                 at = order[ends[k] : ends[k + 1]]
                 yield pa.record_batch(
@@ -107,58 +112,139 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                found = _set_of(text.as_py(), width)
-                if doc_id is not None and len(found):
+                size, found = (0, ()) if doc_id is None else tokens_of(doc_id, text.as_py())
+                if len(found):
                     ids.append(doc_id)
+                    sizes.append(size)
                     sets.append(found)
                     held += len(found)
                 if held > PACKED_TOKENS:
                     yield from rows()
-                    ids, sets, held = [], [], 0
+                    ids, sizes, sets, held = [], [], [], 0
         if ids:
             yield from rows()
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, rows = None, []
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, "slice int, pack long, head binary, tokens binary, owners binary")
+
+
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    """Rows with equal ``key``, which follow one another."""
+    rows: list[dict] = []
+    for batch in batches:
+        for r in _records(batch):
+            if rows and r[key] != rows[0][key]:
+                yield rows
+                rows = []
+            rows.append(r)
+    if rows:
+        yield rows
 
-        def answers() -> Iterator[pa.RecordBatch]:
+
+def _answered(tokens: DataFrame, slices: int, answer: Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """``pack, head, found``, one pack after another: what ``answer`` says to each pack's (slice, owners, tokens, frequencies)."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches, "slice"):
             tokens = np.concatenate([np.frombuffer(r["tokens"], "<u4") for r in rows])
             _, place, times = np.unique(tokens, return_inverse=True, return_counts=True)
             times, at = times[place], 0
             for r in rows:
-                n = len(r["tokens"]) // 4
-                shared = np.flatnonzero(times[at : at + n] > 1)
-                found = np.empty((len(shared), 3), np.int64)
-                found[:, 0] = np.frombuffer(r["owners"], "<u4")[shared]
-                found[:, 1] = tokens[at : at + n][shared].astype(np.int64) * slices + now
-                found[:, 2] = times[at : at + n][shared]
-                at += n
-                yield pa.record_batch([pa.array([r["pack"]], pa.int64()), pa.array([r["head"]], pa.binary()), pa.array([found.tobytes()], pa.binary())], ["pack", "head", "found"])
+                end = at + len(r["tokens"]) // 4
+                found = answer(r["slice"], np.frombuffer(r["owners"], "<u4"), tokens[at:end], times[at:end])
+                at = end
+                yield pa.record_batch([pa.array([r["pack"]], pa.int64()), pa.array([r["head"]], pa.binary()), pa.array([found.astype(np.int64).tobytes()], pa.binary())], ["pack", "head", "found"])
 
-        for batch in batches:
-            for r in _records(batch):
-                if r["slice"] != now and rows:
-                    yield from answers()
-                    rows = []
-                now = r["slice"]
-                rows.append(r)
-        if rows:
-            yield from answers()
+    few = max(int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    found = tokens.repartition(min(slices, 10 * few), "slice").sortWithinPartitions("slice").mapInArrow(counted, "pack long, head binary, found binary")
+    return found.repartition(few, "pack").sortWithinPartitions("pack")
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, rows = None, []
 
-        def prefixes() -> pa.RecordBatch:
+def _least_common(n: int, percent: int) -> int:
+    """Fewest tokens that a set of ``n`` has in common with a similar one."""
+    return -(-percent * n // 100)
+
+
+def _places(doc_ids: np.ndarray) -> np.ndarray:
+    return (mixed(doc_ids.view(np.uint64), 61) % np.uint64(PARTNER_BITS)).astype(np.int64)
+
+
+def with_possible_partners(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> np.ndarray:
+    """A bit set of the documents that may have a partner, by ``_places`` of their ids.
+
+    Of two similar sets, the first tokens under any order overlap: if each
+    sends as many as it may lack, and n / 5 more, at least the smaller n / 5
+    meet.  Documents share bits, so some may stay that could leave.
+    """
+
+    def first_tokens(_: int, text: str | None) -> tuple[int, np.ndarray]:
+        found = _set_of(text, width)
+        n = len(found)
+        length = n - _least_common(n, percent) + max(n // 5, 1)
+        return n, found[np.argpartition(mixed(found, 59), length - 1)[:length]] if length < n else found
+
+    def shared_by_owner(_: int, owners: np.ndarray, tokens: np.ndarray, times: np.ndarray) -> np.ndarray:
+        return np.stack(np.unique(owners[times > 1], return_counts=True), axis=1)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches, "pack"):
+            ids, sizes = np.frombuffer(b"".join(r["head"] for r in rows), np.int64).reshape(-1, 2).T
+            owner, shared = np.frombuffer(b"".join(r["found"] for r in rows), np.int64).reshape(-1, 2).T
+            met = np.bincount(owner, weights=shared, minlength=len(ids))
+            wanted = np.maximum(-(-percent * sizes // 100) // 5, 1)
+            yield pa.record_batch([pa.array(_places(np.ascontiguousarray(ids[met >= wanted])))], ["place"])
+
+    slices = _slices(docs)
+    places = _answered(_packed_tokens(docs, slices, first_tokens), slices, shared_by_owner).mapInArrow(kept, "place long")
+    # Each bucket holds 32768 bits, so at most PARTNER_BITS reach the driver.
+    place = F.col("place") + 1  # Spark's bitmaps count from one
+    maps = places.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = np.zeros(PARTNER_BITS // 8, np.uint8)
+    for bucket, part in maps:
+        bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
+    return bits
+
+
+def _told_apart(tokens: np.ndarray) -> np.ndarray:
+    """Sorted ``tokens`` of one document, with a running number on top where shortened hashes are equal."""
+    place = np.arange(len(tokens))
+    first = np.append(True, tokens[1:] != tokens[:-1])[: len(tokens)]
+    return tokens + (place - np.maximum.accumulate(np.where(first, place, 0)) << 56)
+
+
+def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
+    """``doc_id, n, alone, sketch, seeds, prefix, tokens, marks`` of the documents that may have a partner.
+
+    ``tokens`` packs the document's shared tokens in rising order, and
+    ``marks`` a byte for each: bit k tells whether it is among the document's
+    first tokens under order k.  ``prefix`` lists those of the first order.
+    Tokens of one document alone, counted in ``alone``, come first in every order.
+    """
+    partners = docs.sparkSession.sparkContext.broadcast(with_possible_partners(docs, width, percent))
+    slices = _slices(docs)
+
+    def all_tokens(doc_id: int, text: str | None) -> tuple[int, np.ndarray]:
+        place = int(_places(np.array([doc_id], np.int64))[0])
+        found = _set_of(text, width) if partners.value[place >> 3] >> (place & 7) & 1 else np.zeros(0, np.uint64)
+        return len(found), found
+
+    def shared_tokens(part: int, owners: np.ndarray, tokens: np.ndarray, times: np.ndarray) -> np.ndarray:
+        shared = times > 1
+        return np.stack([owners[shared], tokens[shared].astype(np.int64) * slices + part, times[shared]], axis=1)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches, "pack"):
             ids, sizes = np.frombuffer(b"".join(r["head"] for r in rows), np.int64).reshape(-1, 2).T
             owner, token, times = np.frombuffer(b"".join(r["found"] for r in rows), np.int64).reshape(-1, 3).T
-            order = np.argsort(owner, kind="stable")
+            order = np.lexsort((token, owner))
             owner, token, times = owner[order], token[order], times[order]
             ends = np.searchsorted(owner, np.arange(len(ids) + 1))
             out = {c: [] for c in ("doc_id", "n", "alone", "sketch", "seeds", "prefix", "tokens", "marks")}
             for k, (doc_id, n) in enumerate(zip(ids.tolist(), sizes.tolist(), strict=True)):
-                own, often = token[ends[k] : ends[k + 1]], times[ends[k] : ends[k + 1]]
+                own, often = _told_apart(token[ends[k] : ends[k + 1]]), times[ends[k] : ends[k + 1]]
+                rising = np.argsort(own, kind="stable")
+                own, often = own[rising], often[rising]
                 # A partner shares at least percent of the set; the prefix is one longer than what may be missing.
-                length = n - -(-percent * n // 100) + 1 - (n - len(own))
+                length = n - _least_common(n, percent) + 1 - (n - len(own))
                 if length < 1:
                     continue
                 out["doc_id"].append(doc_id)
@@ -169,27 +255,14 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                 marks = np.zeros(len(own), np.uint8)
                 for j in range(orders):
                     marks[np.lexsort((mixed(own.view(np.uint64), j + 1), often))[:length]] |= 1 << j
-                rising = np.argsort(own)
                 out["prefix"].append(own[marks & 1 > 0])
-                out["tokens"].append(own[rising].tobytes())
-                out["marks"].append(marks[rising].tobytes())
+                out["tokens"].append(own.tobytes())
+                out["marks"].append(marks.tobytes())
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-            return pa.record_batch([pa.array(v, t) for v, t in zip(out.values(), kinds, strict=True)], list(out))
+            yield pa.record_batch([pa.array(v, t) for v, t in zip(out.values(), kinds, strict=True)], list(out))
 
-        for batch in batches:
-            for r in _records(batch):
-                if r["pack"] != now and rows:
-                    yield prefixes()
-                    rows = []
-                now = r["pack"]
-                rows.append(r)
-        if rows:
-            yield prefixes()
-
-    few = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    tokens = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, "slice int, pack long, head binary, tokens binary, owners binary")
-    found = tokens.repartition(min(slices, 10 * few), "slice").sortWithinPartitions("slice").mapInArrow(counted, "pack long, head binary, found binary")
-    return found.repartition(few, "pack").sortWithinPartitions("pack").mapInArrow(listed, "doc_id long, n long, alone long, sketch binary, seeds array<long>, prefix array<long>, tokens binary, marks binary")
+    found = _answered(_packed_tokens(docs, slices, all_tokens), slices, shared_tokens)
+    return found.mapInArrow(listed, "doc_id long, n long, alone long, sketch binary, seeds array<long>, prefix array<long>, tokens binary, marks binary")
 
 
 def _meeting_pairs(rows: DataFrame, percent: int, everyone: bool) -> DataFrame:

@@ -67,6 +67,19 @@ def test_near_duplicates_around_the_threshold_in_small_blocks(spark, monkeypatch
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
 
 
+def test_near_copies_of_a_very_long_text(spark):
+    words = [str(k * 7919 % 1_000_003) for k in range(1_000_000)]
+    texts = [" ".join(words), " ".join([*words[:500_000], "other", *words[500_000:]]), " ".join(words[:700_000])]
+    rows = near_duplicates.near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {0: 0, 1: 0, 2: 2}
+
+
+def test_equal_short_hashes_of_one_document_stay_apart():
+    tokens = np.array([3, 5, 5, 5, 9], np.int64)
+    assert near_duplicates._told_apart(tokens).tolist() == [3, 5, 5 + (1 << 56), 5 + (2 << 56), 9]
+    assert len(near_duplicates._told_apart(tokens[:0])) == 0
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 140)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
