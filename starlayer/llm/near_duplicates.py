@@ -106,7 +106,7 @@ def _packed_tokens(docs: DataFrame, slices: int, tokens_of: Callable[[int, str |
             for k in np.unique(np.append(part, np.uint64(0))).tolist():
                 at = order[ends[k] : ends[k + 1]]
                 yield pa.record_batch(
-                    [pa.array([k], pa.int32()), pa.array([ids[0]], pa.int64()), pa.array([head if not k else b""], pa.binary()), pa.array([tokens[at].astype("<u4").tobytes()], pa.binary()), pa.array([owner[at].astype("<u4").tobytes()], pa.binary())],
+                    [pa.array([k], pa.int32()), pa.array([ids[0]], pa.int64()), pa.array([head if not k else b""], pa.binary()), pa.array([tokens[at].astype("<u4").tobytes()], pa.binary()), pa.array([_steps(owner[at])], pa.binary())],
                     ["slice", "pack", "head", "tokens", "owners"],
                 )
 
@@ -127,6 +127,15 @@ def _packed_tokens(docs: DataFrame, slices: int, tokens_of: Callable[[int, str |
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, "slice int, pack long, head binary, tokens binary, owners binary")
 
 
+def _steps(rising: np.ndarray) -> bytes:
+    """Differences of rising numbers, mostly 0 and 1, which compress to little."""
+    return np.diff(rising, prepend=np.uint32(0)).astype("<u4").tobytes()
+
+
+def _from_steps(steps: bytes, n: int = -1) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, "<u4", n), dtype=np.int64)
+
+
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
     """Rows with equal ``key``, which follow one another."""
     rows: list[dict] = []
@@ -140,8 +149,8 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]
         yield rows
 
 
-def _answered(tokens: DataFrame, slices: int, answer: Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """``pack, head, found``, one pack after another: what ``answer`` says to each pack's (slice, owners, tokens, frequencies)."""
+def _answered(tokens: DataFrame, slices: int, answer: Callable[[np.ndarray, np.ndarray, np.ndarray], bytes]) -> DataFrame:
+    """``slice, pack, head, found``, one pack after another: what ``answer`` says to the owners, tokens and frequencies of each."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches, "slice"):
@@ -150,12 +159,12 @@ def _answered(tokens: DataFrame, slices: int, answer: Callable[[int, np.ndarray,
             times, at = times[place], 0
             for r in rows:
                 end = at + len(r["tokens"]) // 4
-                found = answer(r["slice"], np.frombuffer(r["owners"], "<u4"), tokens[at:end], times[at:end])
+                found = answer(_from_steps(r["owners"]), tokens[at:end], times[at:end])
                 at = end
-                yield pa.record_batch([pa.array([r["pack"]], pa.int64()), pa.array([r["head"]], pa.binary()), pa.array([found.astype(np.int64).tobytes()], pa.binary())], ["pack", "head", "found"])
+                yield pa.record_batch([pa.array([r["slice"]], pa.int32()), pa.array([r["pack"]], pa.int64()), pa.array([r["head"]], pa.binary()), pa.array([found], pa.binary())], ["slice", "pack", "head", "found"])
 
     few = max(int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    found = tokens.repartition(min(slices, 10 * few), "slice").sortWithinPartitions("slice").mapInArrow(counted, "pack long, head binary, found binary")
+    found = tokens.repartition(min(slices, 10 * few), "slice").sortWithinPartitions("slice").mapInArrow(counted, "slice int, pack long, head binary, found binary")
     return found.repartition(few, "pack").sortWithinPartitions("pack")
 
 
@@ -182,8 +191,8 @@ def with_possible_partners(docs: DataFrame, width: int = WIDTH, percent: int = P
         length = n - _least_common(n, percent) + max(n // 5, 1)
         return n, found[np.argpartition(mixed(found, 59), length - 1)[:length]] if length < n else found
 
-    def shared_by_owner(_: int, owners: np.ndarray, tokens: np.ndarray, times: np.ndarray) -> np.ndarray:
-        return np.stack(np.unique(owners[times > 1], return_counts=True), axis=1)
+    def shared_by_owner(owners: np.ndarray, tokens: np.ndarray, times: np.ndarray) -> bytes:
+        return np.stack(np.unique(owners[times > 1], return_counts=True), axis=1).astype(np.int64).tobytes()
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches, "pack"):
@@ -227,14 +236,19 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
         found = _set_of(text, width) if partners.value[place >> 3] >> (place & 7) & 1 else np.zeros(0, np.uint64)
         return len(found), found
 
-    def shared_tokens(part: int, owners: np.ndarray, tokens: np.ndarray, times: np.ndarray) -> np.ndarray:
+    def shared_tokens(owners: np.ndarray, tokens: np.ndarray, times: np.ndarray) -> bytes:
         shared = times > 1
-        return np.stack([owners[shared], tokens[shared].astype(np.int64) * slices + part, times[shared]], axis=1)
+        return _steps(owners[shared]) + tokens[shared].tobytes() + np.minimum(times[shared], 65_535).astype("<u2").tobytes()
+
+    def read(row: dict) -> np.ndarray:
+        found, n = row["found"], len(row["found"]) // 10
+        tokens = np.frombuffer(found, "<u4", n, 4 * n).astype(np.int64) * slices + row["slice"]
+        return np.stack([_from_steps(found, n), tokens, np.frombuffer(found, "<u2", n, 8 * n)])
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches, "pack"):
             ids, sizes = np.frombuffer(b"".join(r["head"] for r in rows), np.int64).reshape(-1, 2).T
-            owner, token, times = np.frombuffer(b"".join(r["found"] for r in rows), np.int64).reshape(-1, 3).T
+            owner, token, times = np.concatenate([read(r) for r in rows], axis=1)
             order = np.lexsort((token, owner))
             owner, token, times = owner[order], token[order], times[order]
             ends = np.searchsorted(owner, np.arange(len(ids) + 1))
