@@ -35,19 +35,19 @@ def publish_names(spark: SparkSession, root: str, number: int, entries: list[Tab
         runs = f"`{schema}`.`{e.table_name}{_RUNS}`"
         if f"{e.table_name}{_RUNS}" not in known:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read_entry(spark, e).schema.fields)
-            spark.sql(f"CREATE TABLE {runs} ({columns}, run string) USING parquet PARTITIONED BY (run) LOCATION {_text(f'{root}/_names/{e.table_name}')}")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {runs} ({columns}, run string) USING parquet PARTITIONED BY (run) LOCATION {_text(f'{root}/_names/{e.table_name}')}")
         current[e.table_name] = [path.rsplit("/run=", 1)[1] for path in e.paths]
         parts = " ".join(f"PARTITION (run={_text(run)}) LOCATION {_text(path)}" for run, path in zip(current[e.table_name], e.paths))
         spark.sql(f"ALTER TABLE {runs} ADD IF NOT EXISTS {parts}")
     views = {name[: -len(_RUNS)] for name in known if name.endswith(_RUNS)} & known
     for name in views - current.keys():
-        spark.sql(f"DROP VIEW `{schema}`.`{name}`")
+        spark.sql(f"DROP VIEW IF EXISTS `{schema}`.`{name}`")
     runs_by_name = ", ".join(f"{_text(name)}, array({', '.join(map(_text, runs))})" for name, runs in current.items())
     spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{PUBLICATION}` AS SELECT {number} AS number, {_text(root)} AS warehouse, map({runs_by_name}) AS runs")
     for name in current.keys() - views:
         columns = ", ".join(f"`{c}`" for c in spark.table(f"`{schema}`.`{name}{_RUNS}`").columns if c != "run")
         spark.sql(
-            f"CREATE VIEW `{schema}`.`{name}` AS SELECT {columns} FROM `{schema}`.`{name}{_RUNS}` "
+            f"CREATE VIEW IF NOT EXISTS `{schema}`.`{name}` AS SELECT {columns} FROM `{schema}`.`{name}{_RUNS}` "
             f"WHERE array_contains((SELECT runs[{_text(name)}] FROM `{schema}`.`{PUBLICATION}`), run)"
         )
 
