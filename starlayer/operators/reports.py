@@ -72,21 +72,42 @@ def age_group(age: Column) -> Column:
     )
 
 
-def report_customers(fact: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
-    """One row per buying customer (dated lines only), plus one row for lines without a customer."""
-    per_customer = dated_lines(fact).groupBy("customer_key").agg(
+def customer_totals(fact: DataFrame) -> DataFrame:
+    """What the report sums per customer key over dated lines; lines without a customer share the NULL key."""
+    return dated_lines(fact).groupBy("customer_key").agg(
         F.countDistinct("order_number").alias("total_orders"),
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.countDistinct("product_key").alias("total_products"),
-        F.min("order_date").alias("_first_order"),
+        F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+
+
+def updated_totals(totals: DataFrame, fact: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """``totals`` after ``new_lines`` have joined ``fact``: only customers on these lines are summed anew.
+
+    Distinct orders and products don't add up across deliveries, so a changed
+    customer's earlier lines are read again; all other lines stay unshuffled
+    where the changed keys are few enough to broadcast.
+    """
+    changed = dated_lines(new_lines).select(F.col("customer_key").alias("_changed")).distinct()
+    same = F.col("customer_key").eqNullSafe(F.col("_changed"))
+    return totals.join(changed, same, "left_anti").unionByName(customer_totals(fact.join(changed, same, "left_semi")))
+
+
+def report_customers(fact: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """One row per buying customer (dated lines only), plus one row for lines without a customer."""
+    return report_from_totals(customer_totals(fact), customers, as_of)
+
+
+def report_from_totals(totals: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """The customer report from its ``customer_totals``; ages and recency follow ``as_of``."""
     attrs = customers.select("customer_key", "customer_number", "first_name", "last_name", "birthdate")
-    joined = per_customer.join(attrs, "customer_key", "left")
+    joined = totals.join(attrs, "customer_key", "left")
     ref = F.lit(as_of)
     age = year_diff(F.col("birthdate"), ref).cast("int")
-    lifespan = month_diff(F.col("_first_order"), F.col("last_order_date")).cast("int")
+    lifespan = month_diff(F.col("first_order_date"), F.col("last_order_date")).cast("int")
     sales, orders = F.col("total_sales"), F.col("total_orders")
     return joined.select(
         "customer_key",

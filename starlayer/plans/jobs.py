@@ -25,7 +25,7 @@ from starlayer.operators.gold import dim_customers, dim_products, fact_sales
 from starlayer.operators.products import report_products
 from starlayer.operators.summary import agg_sales
 from starlayer.operators.merge import RAW_CUSTOMER_COLUMNS, customers_from_revisions, merge_customer_revisions
-from starlayer.operators.reports import report_customers
+from starlayer.operators.reports import customer_totals, report_from_totals, updated_totals
 from starlayer.operators.silver import SilverLayer, clean_sales_columns, silver_table
 from starlayer.operators.keys import ensure_checkpoint_dir
 from starlayer.plans.build import resolve_as_of
@@ -45,6 +45,7 @@ GOLD_SOURCES = {
 GOLD_RELATIONS = ("dim_customers", "dim_products", "fact_sales", "report_customers")
 REJECTS_TABLE = "bronze_rejects"
 REVISIONS = ("customer_revisions", "crm_cust_info")
+TOTALS = ("customer_totals", "report_customers")  # what the stored report sums per customer
 
 
 def open_warehouse(spark: SparkSession, warehouse_root: str | None = None) -> Warehouse:
@@ -138,12 +139,14 @@ def _gold_step(run: Run, silver: Mapping[str, DataFrame], as_of: date, relations
         "dim_customers": lambda: dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
         "dim_products": lambda: dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
         "fact_sales": lambda: fact_sales(silver["crm_sales_details"], gold("dim_products"), gold("dim_customers")),
-        "report_customers": lambda: report_customers(gold("fact_sales"), gold("dim_customers"), as_of),
+        "report_customers": lambda: report_from_totals(run.read(*TOTALS), gold("dim_customers"), as_of),
         "report_products": lambda: report_products(gold("fact_sales"), gold("dim_products"), as_of),
         "agg_sales": lambda: agg_sales(gold("fact_sales"), gold("dim_products"), gold("dim_customers")),
     }
     needed = _with_sources(asked)
     for name, build in builders.items():
+        if name == "report_customers" and name in needed:
+            run.write(*TOTALS, lambda: customer_totals(gold("fact_sales")))
         if name in needed:
             run.write("gold", name, build, "VIEW")
         if name == "fact_sales" and late_lines is not None:
@@ -271,9 +274,10 @@ def append_sales(wh: Warehouse, new_lines: DataFrame, as_of: date | None = None,
 
     The new lines pass the bronze rule, are cleaned as silver sales and keyed
     by the published dimensions; bronze, silver and fact each gain one new
-    part, earlier parts are left as they are.  Reports, which aggregate the
-    whole fact, are recomputed.  Dimensions are unchanged, so the surrogate
-    keys of earlier lines stay valid.  A named ``delivery`` is taken in once.
+    part, earlier parts are left as they are.  The customer report sums only
+    customers with new lines anew; the other reports are recomputed.
+    Dimensions are unchanged, so the surrogate keys of earlier lines stay
+    valid.  A named ``delivery`` is taken in once.
     """
     run = Run(wh, None)
     base, current = _published(wh)
@@ -285,8 +289,11 @@ def append_sales(wh: Warehouse, new_lines: DataFrame, as_of: date | None = None,
     merged = current | tables | {("gold", "fact_sales"): current[("gold", "fact_sales")].with_part(part)}
     gold["fact_sales"] = read_entry(wh.spark, merged[("gold", "fact_sales")])
     as_of = resolve_as_of(as_of)
+    if "report_customers" in gold:
+        totals, lines = current.get(TOTALS), read_entry(wh.spark, part)
+        merged[TOTALS] = run.write(*TOTALS, lambda: updated_totals(read_entry(wh.spark, totals), gold["fact_sales"], lines) if totals else customer_totals(gold["fact_sales"]))
     reports = {
-        "report_customers": lambda: report_customers(gold["fact_sales"], gold["dim_customers"], as_of),
+        "report_customers": lambda: report_from_totals(run.read(*TOTALS), gold["dim_customers"], as_of),
         "report_products": lambda: report_products(gold["fact_sales"], gold["dim_products"], as_of),
         "agg_sales": lambda: agg_sales(gold["fact_sales"], gold["dim_products"], gold["dim_customers"]),
     }
@@ -339,7 +346,7 @@ def take_in(wh: Warehouse, feeds: Mapping[str, DataFrame], delivery: str | None
     silver = {n: read_entry(wh.spark, e) for (layer, n), e in tables.items() if layer == "silver"}
     silver["crm_sales_details"] = read_entry(wh.spark, current[("silver", "crm_sales_details")])
     _gold_step(run, silver, as_of, late_lines=late_lines)
-    tables |= {(e.layer, e.table_name): e for e in run.entries if e.layer == "gold"}
+    tables |= {(e.layer, e.table_name): e for e in run.entries if e.layer in ("gold", TOTALS[0])}
     wh.commit_entries(run.run_id, list(tables.values()), base, delivery)
     return _relation_counts(wh)
 

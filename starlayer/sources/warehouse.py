@@ -108,11 +108,14 @@ class Warehouse:
         """Publish ``entries``; layers they do not mention keep their current tables.
 
         Stored customer revisions belong to the bronze and silver tables they
-        were merged into, and go when these are replaced.
+        were merged into, and customer totals to the gold relations; they go
+        when these are replaced.
         """
         replaced = {e.layer for e in entries}
         if replaced & {"bronze", "silver"}:
             replaced.add("customer_revisions")
+        if "gold" in replaced:
+            replaced.add("customer_totals")
         keep = [e for e in self.snapshot() if e.layer not in replaced]
         return self.commit_entries(run_id, keep + list(entries))
 

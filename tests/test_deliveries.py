@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from starlayer.operators import reports
 from starlayer.plans import jobs
 from starlayer.sources.feeds import conform, read_feed
 from starlayer.sources.schemas import BRONZE_SCHEMAS
@@ -57,3 +58,20 @@ def test_a_number_that_does_not_fit_its_type_fails(spark):
     with pytest.raises(Exception, match="can't hold 12.7"):
         conform(raw, BRONZE_SCHEMAS["crm_prd_info"]).collect()
     assert conform(raw.withColumn("prd_cost", F.lit(12.0)), BRONZE_SCHEMAS["crm_prd_info"]).first().prd_cost == 12
+
+
+def test_totals_of_customers_without_new_lines_are_kept(spark):
+    schema = "customer_key long, product_key long, order_number string, order_date date, sales_amount long, quantity long"
+    day = lambda n: date(2020, 1, n)
+    old = [(1, 1, "A", day(1), 10, 1), (2, 1, "B", day(2), 20, 2), (None, 1, "C", day(3), 5, 1)]
+    new = [(1, 1, "A", day(9), 30, 1), (1, 2, "D", day(4), 1, 1), (None, None, "C", day(1), 7, 1), (3, 1, "E", day(5), 2, 1), (2, 1, "F", None, 99, 1)]
+    table = lambda rows: spark.createDataFrame(rows, schema)
+    # A mark on customer 2, whose only new line has no date, shows that these totals are not summed anew.
+    totals = reports.customer_totals(table(old)).withColumn("total_sales", F.expr("if(customer_key = 2, -1, total_sales)"))
+    found = {r.customer_key: tuple(r)[1:] for r in reports.updated_totals(totals, table(old + new), table(new)).collect()}
+    assert found == {
+        1: (2, 41, 3, 2, day(1), day(9)),
+        2: (1, -1, 2, 1, day(2), day(2)),
+        3: (1, 2, 1, 1, day(5), day(5)),
+        None: (1, 12, 2, 1, day(1), day(3)),
+    }
