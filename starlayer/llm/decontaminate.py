@@ -7,9 +7,11 @@ search works in a latent space of TF-IDF passages:
    distributed pass counts in how many passages each term occurs and
    multiplies the passages' Gram matrix with a random matrix; from these
    small sums the driver gets the leading singular directions.
-2. Windows about as long as an item slide over every document.  Where enough
-   words around them are benchmark terms for step 3 to accept an item, their
-   latent vectors are compared with the items of that length by cosine.
+2. Windows about as long as an item slide over every document.  Step 3 only
+   accepts an item that has most of its words in place, so some of its rarest
+   words must be there.  Where enough words around a window are benchmark
+   terms, and enough of them rare ones, its latent vector is compared with the
+   items of that length by cosine.
 3. A candidate counts as a leak if its longest common subsequence with the
    item holds most of the item's words.  With fewer words in common, as in a
    paraphrase, the item's answer, its closing words, must be there too.
@@ -36,6 +38,7 @@ MOST_ITEMS = 200_000
 DIMENSIONS, SPARE, PASSAGE = 64, 16, 64
 COSINE = 0.2  # at 0.5, one reworded item in a hundred was missed
 COPIED, REWORDED, ANSWER_WORDS = 0.8, 0.6, 5
+RAREST = 3  # of an item's rarest words, so many must be in place
 BUCKETS = 1024  # of terms, in the bit sets that bound what two texts share
 GROUP_WORDS = 16_384  # texts are searched together up to so many words
 _MARKS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
@@ -159,7 +162,7 @@ def latent_items(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENS
     for k, (_, words) in enumerate(items):
         by_length.setdefault(_window_length(len(words)), []).append(k)
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-9)
-    placed = {n: (ks, unit(np.stack([vectors[items[k][1]].sum(0) for k in ks])), _Bounds([items[k][1] for k in ks], len(terms))) for n, ks in by_length.items()}
+    placed = {n: (ks, unit(np.stack([vectors[items[k][1]].sum(0) for k in ks])), _Bounds([items[k][1] for k in ks], often)) for n, ks in by_length.items()}
     return LatentItems(terms, vectors, placed, items)
 
 
@@ -207,24 +210,44 @@ class _Bounds:
     is dropped that the comparison in order would accept.
     """
 
-    def __init__(self, items: list[list[int]], terms: int):
+    def __init__(self, items: list[list[int]], often: np.ndarray):
         self.lengths = np.array([len(w) for w in items])
-        self.used = np.zeros(terms + 1, bool)  # the last stands for other words, numbered -1
+        self.used = np.zeros(len(often) + 1, bool)  # the last stands for other words, numbered -1
         self.used[np.concatenate(items)] = True
         self.words = _packed(np.concatenate(items), np.cumsum(self.lengths))
         self.alike = self.lengths - np.bitwise_count(self.words).sum(1)  # words beyond the first of their bucket
         self.copied, self.reworded = _least(COPIED, self.lengths), _least(REWORDED, self.lengths)
+        self.rare_copied, self.rare_reworded = self._rare(items, self.copied, often), self._rare(items, self.reworded, often)
         self.answers = np.unique(np.concatenate([_runs(np.array(w[-ANSWER_WORDS:])) for w in items]))
 
-    def answered(self, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Whether the answer of any item may be in each place."""
-        if self.lengths.min() < ANSWER_WORDS:
-            return np.ones(len(low), bool)
-        seen = np.zeros(len(at) + 1, np.int64)
-        runs = np.isin(_runs(at), self.answers)
-        seen[1 : len(runs) + 1] = runs
-        seen = np.cumsum(seen)
-        return seen[np.maximum(high - ANSWER_WORDS + 1, low)] > seen[low]
+    def _rare(self, items: list[list[int]], least: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, int]:
+        """Terms, and how many of them a place must hold if ``least`` words of any item are there.
+
+        An item may lack ``len - least`` words.  Of its rarest words, so many
+        and ``RAREST`` more, at least ``RAREST`` are in place.
+        """
+        rare = np.zeros(len(often) + 1, bool)
+        for words, wanted in zip(map(np.array, items), least.tolist(), strict=True):
+            rare[words[np.lexsort((words, often[words]))][: len(words) - wanted + min(RAREST, wanted)]] = True
+        return rare, min(RAREST, int(least.min()))
+
+    def open_places(self, at: np.ndarray, runs: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether any item may be in each place, and whether the answer of any may."""
+
+        def holds(marked: np.ndarray, least: int) -> np.ndarray:
+            seen = np.concatenate([[0], np.cumsum(marked[at], dtype=np.int32)])
+            return seen[high] - seen[low] >= least
+
+        answered = np.ones(len(low), bool)
+        if self.lengths.min() >= ANSWER_WORDS:
+            seen = np.zeros(len(at) + 1, np.int32)
+            seen[1 : len(runs) + 1] = np.isin(runs, self.answers)
+            seen = np.cumsum(seen)
+            answered = seen[np.maximum(high - ANSWER_WORDS + 1, low)] > seen[low]
+        possible = holds(self.rare_copied[0], self.rare_copied[1]) & holds(self.used, int(self.copied.min()))
+        if answered.any():
+            possible |= answered & holds(*self.rare_reworded) & holds(self.used, int(self.reworded.min()))
+        return possible, answered
 
     def possible(self, places: np.ndarray, answered: np.ndarray, item: np.ndarray) -> np.ndarray:
         """Whether the item may be in the place, pair by pair."""
@@ -232,7 +255,7 @@ class _Bounds:
         return common >= np.where(answered, self.reworded[item], self.copied[item])
 
 
-def _near_windows(at: np.ndarray, lengths: np.ndarray, window: int, items: np.ndarray, bounds: _Bounds, vectors: np.ndarray) -> Iterator[tuple[int, int, int, int, int, float]]:
+def _near_windows(at: np.ndarray, runs: np.ndarray, lengths: np.ndarray, window: int, items: np.ndarray, bounds: _Bounds, vectors: np.ndarray) -> Iterator[tuple[int, int, int, int, int, float]]:
     """(text, first word, begin and end of the place to compare, item, cosine) where a window of a group's texts is close to an item.
 
     Texts are cut into blocks of a quarter window, whose vectors are summed
@@ -242,45 +265,35 @@ def _near_windows(at: np.ndarray, lengths: np.ndarray, window: int, items: np.nd
     step = window // 4
     blocks = np.maximum(-(-lengths // step), 4)
     first = np.cumsum(blocks) - blocks
-    grid = np.full(int(blocks.sum()) * step, -1, np.int32)
-    grid[np.arange(len(at)) + np.repeat(first * step - (np.cumsum(lengths) - lengths), lengths)] = at
-    grid = grid.reshape(-1, step)
     text = np.repeat(np.arange(len(lengths)), blocks)
-    word = (np.arange(len(grid)) - first[text]) * step
+    word = (np.arange(len(text)) - first[text]) * step
     begin, margin = (np.cumsum(lengths) - lengths)[text], window // 2 + 2
     low, high = begin + np.clip(word - margin, 0, lengths[text]), begin + np.minimum(word + window + margin, lengths[text])
-    answered = bounds.answered(at, low, high)
-    covered = np.concatenate([[0], np.cumsum(bounds.used[at])])
-    full = covered[high] - covered[low] >= np.where(answered, bounds.reworded.min(), bounds.copied.min())
+    possible, answered = bounds.open_places(at, runs, low, high)
     for back in (1, 2, 3):  # a window that starts here would run into the next text
-        full[first + blocks - back] = False
-    starts = np.flatnonzero(full)
+        possible[first + blocks - back] = False
+    starts = np.flatnonzero(possible)
+    if not len(starts):
+        return
+    grid = np.full(len(text) * step, -1, np.int32)
+    grid[np.arange(len(at)) + np.repeat(first * step - (np.cumsum(lengths) - lengths), lengths)] = at
+    grid = grid.reshape(-1, step)
     reach = -(-margin // step)  # blocks on each side of a window that its place runs into
     size = max(min(4_000_000 // len(items), 16_384), 1)
-    for begin in range(0, len(grid), size):
-        some = starts[slice(*np.searchsorted(starts, [begin, begin + size]))]
-        if not len(some):
-            continue
+    for some in np.array_split(starts, -(-len(starts) // size)):
         used, place = np.unique(some[:, None] + np.arange(4), return_inverse=True)
-        sums = vectors.take(grid[used, 0], axis=0)
-        for k in range(1, step):
-            sums += vectors.take(grid[used, k], axis=0)
-        place = place.reshape(-1, 4)
-        view = sums[place[:, 0]] + sums[place[:, 1]] + sums[place[:, 2]] + sums[place[:, 3]]
+        view = vectors[grid[used]].sum(1)[place.reshape(-1, 4)].sum(1)
         view /= np.maximum(np.sqrt(np.einsum("ij,ij->i", view, view)), 1e-9)[:, None]
         near = view @ items.T
         i, j = np.nonzero(near >= COSINE)
         if not len(i):
             continue
-        near_by = np.pad(grid[max(begin - reach, 0) : begin + size + 3 + reach], ((max(reach - begin, 0), reach), (0, 0)), constant_values=-1)
-        places = _packed(near_by.ravel(), np.arange(1, len(near_by) + 1) * step)
-        count = len(places) - 3 - 2 * reach
-        around = places[:count].copy()
-        for k in range(1, 4 + 2 * reach):
-            around |= places[k : count + k]
+        close, i_close = np.unique(i, return_inverse=True)
+        used, place = np.unique(np.clip(some[close][:, None] + np.arange(-reach, 4 + reach), 0, len(grid) - 1), return_inverse=True)
+        packed = _packed(grid[used].ravel(), np.arange(1, len(used) + 1) * step)
+        around = np.bitwise_or.reduce(packed[place.reshape(len(close), -1)], axis=1)
         for part in np.array_split(np.arange(len(i)), len(i) // 20_000 + 1):
-            k = some[i[part]]
-            part = part[bounds.possible(around[k - begin], answered[k], j[part])]
+            part = part[bounds.possible(around[i_close[part]], answered[some[i[part]]], j[part])]
             k = some[i[part]]
             yield from zip(text[k].tolist(), word[k].tolist(), low[k].tolist(), high[k].tolist(), j[part].tolist(), near[i[part], j[part]].tolist(), strict=True)
 
@@ -292,8 +305,9 @@ def leaks_in(texts: pa.Array, latent: LatentItems) -> list[list[tuple[int, int,
         return found
     for places, lengths, at in _numbered(texts, latent.terms):
         best: dict[tuple[int, int], tuple[int, int, float, float]] = {}
+        runs = _runs(at)
         for window, (numbers, vectors, bounds) in latent.by_length.items():
-            for text, start, low, high, item, cosine in _near_windows(at, lengths, window, vectors, bounds, latent.vectors):
+            for text, start, low, high, item, cosine in _near_windows(at, runs, lengths, window, vectors, bounds, latent.vectors):
                 item_id, wanted = latent.items[numbers[item]]
                 place = at[low:high].tolist()
                 share = common_subsequence(wanted, place) / len(wanted)
