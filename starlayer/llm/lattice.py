@@ -38,7 +38,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.llm.common import id_remainder, read_table, stored
+from starlayer.llm.common import by_row, id_remainder, read_table, stored
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 HELD_OUT, FOLDS = 2, 7
@@ -224,7 +224,13 @@ def score_documents(docs: DataFrame, model: LatticeModel) -> DataFrame:
     ``base_score`` is the add-one unigram score for comparison.  The most
     common words, a fixed number, are broadcast and summed where the text is
     read; only the rest meets the word table in a join, so no word is hot.
+    Rows whose ids repeat or are null are scored one by one.
     """
+    return by_row(docs, ["text"], lambda rows: _score_rows(rows, model))
+
+
+def _score_rows(docs: DataFrame, model: LatticeModel) -> DataFrame:
+    """The scores of texts with unique ids."""
     spread, n = model.tokens + model.distinct + 1, len(model.shares)
     common = _common_words(model.words).toPandas()
     table = np.array([*common["log10_p"], np.zeros(n)], np.float32).reshape(-1, n)

@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.llm.common import read_table, stored
+from starlayer.llm.common import read_table, stored, with_row_ids
 from starlayer.llm.components import connected_components
 from starlayer.llm.hashing import mixed, shingle_hashes
 
@@ -383,7 +383,22 @@ def _contracted(found: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
-    """``doc_id, n_shingles, component_id``: the smallest id reachable over links, the document's own included."""
+    """``doc_id, n_shingles, component_id``: the smallest id reachable over links, the document's own included.
+
+    Rows whose ids repeat or are null are compared as documents of their own;
+    a group in which all ids are null has none.
+    """
+    rows, key = with_row_ids(docs)
+    if key == "doc_id":
+        return _components(docs, width, percent, orders)
+    found = _components(rows.select(F.col(key).alias("doc_id"), "text"), width, percent, orders).withColumnRenamed("doc_id", "row")
+    named = found.join(rows.select(F.col(key).alias("row"), F.col("doc_id").cast("long")), "row")
+    least = named.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+    return named.join(least, "component_id").select("doc_id", "n_shingles", F.col("least").alias("component_id"))
+
+
+def _components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
+    """The components of documents with unique ids."""
     nodes = stored(shingle_nodes(docs, width), "shingle-nodes")
     prefixes = stored(shared_prefixes(docs, width, percent, orders).join(nodes.where("doc_id = node").select("doc_id"), "doc_id", "left_semi"), "prefixes")
     nodes_by = lambda tokens: prefixes.select(F.explode(tokens).alias("token"), F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
@@ -406,9 +421,13 @@ def near_duplicate_components(docs: DataFrame, width: int = WIDTH, percent: int
 
 
 def keep_first_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near copies of a document with a smaller id; all columns stay."""
-    copies = near_duplicate_components(docs).where("component_id < doc_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs["doc_id"].cast("long") == F.col("_copy"), "left_anti")
+    """``docs`` without the near copies of a document with a smaller id; all columns stay.
+
+    Where ids repeat or are null, the first row of each group stays instead.
+    """
+    rows, key = with_row_ids(docs)
+    copies = _components(rows.select(F.col(key).alias("doc_id"), "text")).where("component_id < doc_id").select(F.col("doc_id").alias("copy"))
+    return rows.join(copies, rows[key].cast("long") == copies["copy"], "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

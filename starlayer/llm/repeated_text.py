@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.llm.common import read_table, stored
+from starlayer.llm.common import by_row, read_table, stored
 from starlayer.llm.hashing import prefix_sums, span_hashes
 
 LENGTH, GRAM = 400, 64
@@ -201,7 +201,16 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, kee
 
 
 def remove_repeated_text(docs: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` (bytes) of every document after removing repeated strings."""
+    """``doc_id, n_bytes, n_removed, n_spans, kept`` (bytes) of every document after removing repeated strings.
+
+    With ``keep_first`` the first of equal strings stays: the one with the
+    smallest document id, or in the first row where ids repeat or are null.
+    """
+    return by_row(docs, ["text"], lambda rows: _without_repeats(rows, length, keep_first))
+
+
+def _without_repeats(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """The same for documents with unique ids."""
     ranges = repeated_ranges(docs, length, keep_first=keep_first)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from starlayer.llm.common import read_table, stored
+from starlayer.llm.common import read_table, stored, unused_name
 
 SCOPE = 300
 
@@ -136,6 +136,7 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
 
     Overlapping spans are masked as one.  Rows without secrets stay as they are.
     """
+    row, found, key, masked = (unused_name(docs, name) for name in ("row", "found", "key", "masked"))
     reach = F.max("end").over(Window.partitionBy("row_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
     run = F.sum("opens").over(Window.partitionBy("row_key").orderBy("start", "end"))
     merged = (
@@ -143,10 +144,10 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
         .withColumn("opens", F.when(F.col("start") < reach, 0).otherwise(1))
         .withColumn("run", run)
         .groupBy("row_key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans"))
-        .withColumnRenamed("row_key", "_row")
+        .groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(found))
+        .withColumnRenamed("row_key", row)
     )
-    text, spans = F.col("text"), F.col("_spans")
+    text, spans = F.col("text"), F.col(found)
     piece = lambda s, i: F.concat(
         F.substring(text, F.when(i > 0, spans[F.greatest(i - 1, F.lit(0))]["end"]).otherwise(0).cast("int") + 1,
                     (s["start"] - F.when(i > 0, spans[F.greatest(i - 1, F.lit(0))]["end"]).otherwise(0)).cast("int")),
@@ -154,8 +155,8 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     )
     tail = F.substring(text, F.element_at(spans, -1)["end"].cast("int") + 1, F.length(text))
     clean = F.when(spans.isNull(), text).otherwise(F.concat(F.array_join(F.transform(spans, piece), ""), tail))
-    joined = docs.withColumn("_key", _row_key()).join(merged, F.col("_key") == F.col("_row"), "left").withColumn("_clean", clean)
-    changed = {"text": F.col("_clean"), "n_chars": F.when(spans.isNull(), F.col("n_chars")).otherwise(F.length("_clean"))} if "n_chars" in docs.columns else {"text": F.col("_clean")}
+    joined = docs.withColumn(key, _row_key()).join(merged, F.col(key) == F.col(row), "left").withColumn(masked, clean)
+    changed = {"text": F.col(masked), "n_chars": F.when(spans.isNull(), F.col("n_chars")).otherwise(F.length(masked))} if "n_chars" in docs.columns else {"text": F.col(masked)}
     return joined.select(*[changed[c].cast(t).alias(c) if c in changed else F.col(c) for c, t in docs.dtypes])
 
 

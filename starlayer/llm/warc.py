@@ -82,23 +82,24 @@ class _Archive:
 
 
 def find_revisits(digests: DataFrame, revisit_from: int = REVISIT_FROM) -> DataFrame:
-    """``page_id, refers_to`` of the pages whose payload, of at least ``revisit_from`` bytes, a larger page id has too."""
+    """``page_id, other_hash, refers_to`` of the pages whose payload, of at least ``revisit_from`` bytes, a larger page id has too."""
     payload = ["sha1", "size", "other_hash"]
     large = digests.where((F.col("size") >= revisit_from) & F.col("page_id").isNotNull())
     groups = large.groupBy(*payload).agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
-    return large.join(groups, payload).where("page_id < refers_to").select("page_id", "refers_to")
+    return large.join(groups, payload).where("page_id < refers_to").select("page_id", "other_hash", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, shard_bytes: int = SHARD_BYTES, written_at: str = WRITTEN_AT, level: int = 4) -> DataFrame:
     """Write one record per row of ``pages`` (page_id, url, html) and return the manifest.
 
     A null page counts as empty.  ``folder`` must be new or empty and within
-    reach of every executor.  Rows given twice give two records.
+    reach of every executor.  Rows given twice give two records, and pages
+    that share an id keep a payload each.
     """
     spark = pages.sparkSession
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"))
-    digests = stored(rows.select("page_id", F.sha1("html").alias("sha1"), F.octet_length("html").cast("long").alias("size"), F.xxhash64("html").alias("other_hash")), "page-digests")
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html")).withColumn("other_hash", F.xxhash64("html"))
+    digests = stored(rows.select("page_id", F.sha1("html").alias("sha1"), F.octet_length("html").cast("long").alias("size"), "other_hash"), "page-digests")
     count, total = digests.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     shards = int(min(MOST_SHARDS, max(1, total // shard_bytes)))
     # Ids chosen by their hash, some hundred for each shard, give the same ranges on every run.
@@ -112,20 +113,21 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
 
     def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open_store(folder)
-        file, shard, part, refers_to, done = None, None, 0, (None, None), []
+        file, shard, part, marked, refers_to, done = None, None, 0, None, None, []
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {k: batch.column(k)[at].as_py() for k in batch.schema.names}
+                page = row["page_id"], row["other_hash"]
                 if not row["is_page"]:
-                    refers_to = row["page_id"], row["refers_to"]
+                    marked, refers_to = page, row["refers_to"]
                     continue
                 if file and (row["shard"] != shard or file.bytes >= file_bytes):
                     done.append(file.close())
                     file, part = None, part + 1 if row["shard"] == shard else 0
                 if not file:
                     shard, file = row["shard"], _Archive(store, root, f"pages-{row['shard']:05d}-{part:05d}.warc.gz")
-                revisit = row["page_id"] is not None and refers_to[0] == row["page_id"]
-                file.write(_record("revisit" if revisit else "response", row["page_id"], row["url"], row["html"], refers_to[1] if revisit else None, written_at, level))
+                revisit = page == marked
+                file.write(_record("revisit" if revisit else "response", row["page_id"], row["url"], row["html"], refers_to if revisit else None, written_at, level))
         done += [file.close()] if file else []
         if done:
             yield pa.RecordBatch.from_pylist(done)
@@ -138,12 +140,12 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                     store.move(f"{root}/{file['temporary']}", f"{root}/{file['name']}")
             yield batch
 
-    # A page's revisit mark sorts just before the page, so the payloads move once and are joined with nothing.
-    marks = find_revisits(digests).select("page_id", "refers_to", F.lit(False).alias("is_page"))
+    # A revisit mark sorts just before the page with its id and payload, so the payloads move once and are joined with nothing.
+    marks = find_revisits(digests).select("page_id", "other_hash", "refers_to", F.lit(False).alias("is_page"))
     dealt = rows.withColumn("is_page", F.lit(True)).unionByName(marks, allowMissingColumns=True).withColumn("shard", shard_of("page_id"))
     store, root = _open_store(folder)
     store.create_dir(f"{root}/_temporary", recursive=True)
-    ordered = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "is_page", "url", "html")
+    ordered = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "other_hash", "is_page", "url", "html")
     ordered.mapInArrow(archives, MANIFEST).write.parquet(f"{folder}/_written")
     written = spark.read.schema(MANIFEST).parquet(f"{folder}/_written")
     written.repartition(min(written.count(), 1000) or 1).mapInArrow(committed, MANIFEST).write.parquet(f"{folder}/_manifest")
