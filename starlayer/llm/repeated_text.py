@@ -233,6 +233,10 @@ def _without_repeats(docs: DataFrame, length: int, keep_first: bool) -> DataFram
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What remains of every document without any string of 400 bytes that occurs in two places, as counts and a digest."""
+    """What remains of every document without any string of 400 bytes that occurs in two places: counts, a digest and the text.
+
+    Strings are cut at bytes, so a character may lose some of its own; what is
+    left of it shows as the replacement character in ``kept_text``.
+    """
     left = remove_repeated_text(read_table(spark, folder, "documents"), keep_first=False)
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
