@@ -60,6 +60,15 @@ def test_sales_summary_counts_anew_at_each_level(spark):
     assert got[(True, True, True, None, None, None)] == (1, 0, 7, 0)
 
 
+def test_sales_summary_does_not_repeat_lines_for_its_levels(spark, capsys):
+    fact = spark.createDataFrame([("1", 1, 1, date(2024, 2, 9), 5, 1)], FACT)
+    products = spark.createDataFrame([(1, "Tents")], "product_key long, category string")
+    summary = S.agg_sales(fact, products, spark.createDataFrame([(1, "France")], "customer_key long, country string"))
+    assert summary.count() == 8
+    summary.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_unlinked_keys_and_their_causes(spark):
     sales = spark.createDataFrame([("AB-1", 1, 5), ("ab-1 ", 1, 6), ("ab-1 ", 2, None), ("Q", 3, 7), ("Z", None, 8), (None, 1, 9)], "sls_prd_key string, sls_cust_id long, sls_sales int")
     products = spark.createDataFrame([("AB-1",), ("Ab-1",), (None,)], "prd_key string")
