@@ -31,6 +31,11 @@ def test_refresh_and_inventory(spark, data_dir, scratch):
     assert sorted(keys) == list(range(1, len(keys) + 1))
 
 
+def test_tables_are_stored_with_strong_compression(spark, scratch):
+    stored = Warehouse(spark, scratch).write_table("20260101T000000-a", "silver", "numbers", spark.range(3))
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(stored.path).inputFiles())
+
+
 def test_bronze_counts_add_up(spark, data_dir, scratch):
     rows = jobs.load_bronze(spark, str(data_dir / "odd"), scratch).collect()
     assert {r.table_name for r in rows} == set(FEED_NAMES)
