@@ -1,5 +1,7 @@
 """Margins, joint sales, forecast, sales summary, unlinked keys and soundness on rows written out by hand."""
 
+import contextlib
+import io
 from datetime import date
 
 from starlayer.operators import products as P
@@ -113,3 +115,16 @@ def test_restated_months_split_late_from_relinked_sales(spark):
     got = S.restated_sales({"fact_sales": old, "dim_products": named(1, "Tents")}, {"fact_sales": new, "dim_products": named(2, None)}, new.where("sales_amount = 3"))
     month = date(2024, 2, 1)
     assert rows(got) == [(month, "Tents", 5, 0, 0, -5, 1, 0), (month, None, 0, 8, 3, 5, 0, 1)]
+
+
+def test_product_report_repeats_no_line_to_count_orders_and_customers(spark):
+    day = date(2024, 5, 1)
+    lines = [("1", 1, 7, day, 10, 1), ("1", 1, None, day, 10, 1), (None, 1, 8, day, None, 2), (None, 2, None, day, None, None), ("1", None, 7, day, 5, 1), ("2", None, 7, day, 5, 1), ("3", 3, 7, None, 5, 1)]
+    products = spark.createDataFrame([(1, "P1", "Hat", "Wear", "Hats", 5), (2, "P2", "Rope", None, None, None)], "product_key long, product_number string, product_name string, category string, subcategory string, cost int")
+    report = P.report_products(spark.createDataFrame(lines, FACT), products, day)
+    counted = report.select("product_key", "total_orders", "total_customers", "total_sales", "total_quantity", "avg_order_revenue")
+    assert rows(counted) == [(1, 1, 2, 20, 4, 20), (2, 0, 0, None, None, 0), (None, 2, 1, 10, 2, 5)]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        report.explain()
+    assert "Expand" not in plan.getvalue()
