@@ -7,7 +7,8 @@ a pair of documents is compared in full only if it passes under all of them.
 
 The steps:
 
-1. Documents with equal sets become one node, so copies cost nothing.
+1. Documents with equal sets become one node.  Only nodes send tokens from here
+   on, so copies cost nothing, and what only copies have in common links nothing.
 2. Two similar sets have many of their first tokens in common under a plain
    hash order, which needs no counts.  Each document sends its first two
    fifths; one that finds too few of them elsewhere has no partner.  Most leave.
@@ -47,7 +48,7 @@ PACKED_TOKENS = 400_000  # tokens whose frequencies travel together
 SLICE_BYTES = 8 << 20  # text per slice of the token space
 PAIRS_PER_TASK = 5_000
 SKETCH_BITS = 1024
-PARTNER_BITS = 1 << 27  # of the bit set that tells which documents may have a partner
+ID_BITS = 1 << 27  # of a bit set that tells which documents to look at
 BLOCK_NODES = 4_096  # nodes of one token that are compared in one task
 
 
@@ -174,18 +175,55 @@ def _least_common(n: int, percent: int) -> int:
 
 
 def _places(doc_ids: np.ndarray) -> np.ndarray:
-    return (mixed(doc_ids.view(np.uint64), 61) % np.uint64(PARTNER_BITS)).astype(np.int64)
+    return (mixed(doc_ids.astype(np.uint64), 61) % np.uint64(ID_BITS)).astype(np.int64)
 
 
-def with_possible_partners(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> np.ndarray:
-    """A bit set of the documents that may have a partner, by ``_places`` of their ids.
+def _bit_set(ids: DataFrame) -> np.ndarray:
+    """A bit set of the ``doc_id`` column, by ``_places``.  Ids share bits, so ``_among`` may say yes to a few others."""
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array(_places(batch.column("doc_id").to_numpy()))], ["place"])
+
+    # Each bucket holds 32768 bits, so at most ID_BITS reach the driver.
+    place = F.col("place") + 1  # Spark's bitmaps count from one
+    places = ids.select("doc_id").mapInArrow(placed, "place long")
+    maps = places.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = np.zeros(ID_BITS // 8, np.uint8)
+    for bucket, part in maps:
+        bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
+    return bits
+
+
+def _among(doc_ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    place = _places(doc_ids)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _rows_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without nearly all whose ``doc_id`` isn't among ``ids``, so that a join needn't move those."""
+    wanted = rows.sparkSession.sparkContext.broadcast(_bit_set(ids))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_among(batch.column("doc_id").to_numpy(), wanted.value)))
+
+    return rows.mapInArrow(chosen, rows.schema)
+
+
+def with_possible_partners(docs: DataFrame, nodes: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> np.ndarray:
+    """A bit set of those ``nodes`` (doc_id) that may have a partner among the others.
 
     Of two similar sets, the first tokens under any order overlap: if each
     sends as many as it may lack, and n / 5 more, at least the smaller n / 5
-    meet.  Documents share bits, so some may stay that could leave.
+    meet.  Documents share bits, so some may stay that could leave; a copy
+    that stays is linked like any other similar text.
     """
+    wanted = docs.sparkSession.sparkContext.broadcast(_bit_set(nodes))
 
-    def first_tokens(_: int, text: str | None) -> tuple[int, np.ndarray]:
+    def first_tokens(doc_id: int, text: str | None) -> tuple[int, np.ndarray]:
+        if not _among(np.array([doc_id], np.int64), wanted.value)[0]:
+            return 0, np.zeros(0, np.uint64)
         found = _set_of(text, width)
         n = len(found)
         length = n - _least_common(n, percent) + max(n // 5, 1)
@@ -199,18 +237,11 @@ def with_possible_partners(docs: DataFrame, width: int = WIDTH, percent: int = P
             ids, sizes = np.frombuffer(b"".join(r["head"] for r in rows), np.int64).reshape(-1, 2).T
             owner, shared = np.frombuffer(b"".join(r["found"] for r in rows), np.int64).reshape(-1, 2).T
             met = np.bincount(owner, weights=shared, minlength=len(ids))
-            wanted = np.maximum(-(-percent * sizes // 100) // 5, 1)
-            yield pa.record_batch([pa.array(_places(np.ascontiguousarray(ids[met >= wanted])))], ["place"])
+            least = np.maximum(-(-percent * sizes // 100) // 5, 1)
+            yield pa.record_batch([pa.array(ids[met >= least])], ["doc_id"])
 
     slices = _slices(docs)
-    places = _answered(_packed_tokens(docs, slices, first_tokens), slices, shared_by_owner).mapInArrow(kept, "place long")
-    # Each bucket holds 32768 bits, so at most PARTNER_BITS reach the driver.
-    place = F.col("place") + 1  # Spark's bitmaps count from one
-    maps = places.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bits = np.zeros(PARTNER_BITS // 8, np.uint8)
-    for bucket, part in maps:
-        bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
-    return bits
+    return _bit_set(_answered(_packed_tokens(docs, slices, first_tokens), slices, shared_by_owner).mapInArrow(kept, "doc_id long"))
 
 
 def _told_apart(tokens: np.ndarray) -> np.ndarray:
@@ -220,20 +251,19 @@ def _told_apart(tokens: np.ndarray) -> np.ndarray:
     return tokens + (place - np.maximum.accumulate(np.where(first, place, 0)) << 56)
 
 
-def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
-    """``doc_id, n, alone, sketch, seeds, prefix, tokens, marks`` of the documents that may have a partner.
+def shared_prefixes(docs: DataFrame, nodes: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
+    """``doc_id, n, alone, sketch, seeds, prefix, tokens, marks`` of those ``nodes`` (doc_id) that may have a partner.
 
     ``tokens`` packs the document's shared tokens in rising order, and
     ``marks`` a byte for each: bit k tells whether it is among the document's
     first tokens under order k.  ``prefix`` lists those of the first order.
     Tokens of one document alone, counted in ``alone``, come first in every order.
     """
-    partners = docs.sparkSession.sparkContext.broadcast(with_possible_partners(docs, width, percent))
+    partners = docs.sparkSession.sparkContext.broadcast(with_possible_partners(docs, nodes, width, percent))
     slices = _slices(docs)
 
     def all_tokens(doc_id: int, text: str | None) -> tuple[int, np.ndarray]:
-        place = int(_places(np.array([doc_id], np.int64))[0])
-        found = _set_of(text, width) if partners.value[place >> 3] >> (place & 7) & 1 else np.zeros(0, np.uint64)
+        found = _set_of(text, width) if _among(np.array([doc_id], np.int64), partners.value)[0] else np.zeros(0, np.uint64)
         return len(found), found
 
     def shared_tokens(owners: np.ndarray, tokens: np.ndarray, times: np.ndarray) -> bytes:
@@ -350,7 +380,7 @@ def verified_links(pairs: DataFrame, prefixes: DataFrame, percent: int = PERCENT
     heads = parts.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     members = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part"))
     wanted = stored(heads.unionByName(members), "pair-members")
-    sides = prefixes.select(F.col("doc_id").alias("b"), "n", "tokens", "marks").join(wanted, "b")
+    sides = _rows_among(prefixes.select("doc_id", "n", "tokens", "marks"), wanted.select(F.col("b").alias("doc_id"))).withColumnRenamed("doc_id", "b").join(wanted, "b")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, size, first, first_marks = None, 0, np.zeros(0, np.int64), np.zeros(0, np.uint8)
@@ -400,7 +430,7 @@ def near_duplicate_components(docs: DataFrame, width: int = WIDTH, percent: int
 def _components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
     """The components of documents with unique ids."""
     nodes = stored(shingle_nodes(docs, width), "shingle-nodes")
-    prefixes = stored(shared_prefixes(docs, width, percent, orders).join(nodes.where("doc_id = node").select("doc_id"), "doc_id", "left_semi"), "prefixes")
+    prefixes = stored(shared_prefixes(docs, nodes.where("doc_id = node"), width, percent, orders), "prefixes")
     nodes_by = lambda tokens: prefixes.select(F.explode(tokens).alias("token"), F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     sized = prefixes.select(F.col("doc_id").alias("node"), "n", "alone", "sketch")
     links = stored(verified_links(_meeting_pairs(nodes_by("seeds").join(sized, "node"), percent, everyone=False), prefixes, percent, orders), "near-links")

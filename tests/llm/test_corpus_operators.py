@@ -74,6 +74,16 @@ def test_near_copies_of_a_very_long_text(spark):
     assert {r.doc_id: r.component_id for r in rows} == {0: 0, 1: 0, 2: 2}
 
 
+def test_texts_that_only_have_copies_send_no_tokens(spark):
+    # Made-up texts: one with two copies, and one with a near copy.
+    words = lambda start, n: " ".join(f"w{k}" for k in range(start, start + n))
+    texts = [words(0, 60), words(0, 60), words(0, 60), words(100, 60), words(100, 60) + " more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    nodes = near_duplicates.shingle_nodes(docs).where("doc_id = node")
+    assert {r.doc_id for r in near_duplicates.shared_prefixes(docs, nodes).collect()} == {3, 4}
+    assert {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicate_components(docs).collect()} == {(0, 0), (1, 0), (2, 0), (3, 3), (4, 3)}
+
+
 def test_equal_short_hashes_of_one_document_stay_apart():
     tokens = np.array([3, 5, 5, 5, 9], np.int64)
     assert near_duplicates._told_apart(tokens).tolist() == [3, 5, 5 + (1 << 56), 5 + (2 << 56), 9]
